@@ -4,25 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velostat.session import list_dirs, path_exists
+
+__all__ = ["write_and_read", "path_exists", "list_dirs"]
+
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write df as Parquet and return the stored table, which cuts the lineage."""
     df.write.mode(mode).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its Hadoop file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of a folder; empty when it does not exist."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]

@@ -16,7 +16,8 @@ from velostat.operators.cube import write_cube
 from velostat.plans.io import write_and_read
 from velostat.schema import CLEAN_SCHEMA, TRIP_COLUMNS
 from velostat.session import new_run_dir
-from velostat.sources.tables import read_trip_feed, read_trips
+from velostat.sources import trip_files
+from velostat.sources.tables import read_trip_feed, read_trip_lines, read_trips
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,3 +309,13 @@ def hours_by_dow_summer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hours_by_dow_fall(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hours_by_dow(_keyed(spark, data_dir), "Fall")
+
+
+# Delivered trip files
+
+
+def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the delivered trip lines into typed raw rows, quarantining invalid lines."""
+    path = new_run_dir(spark, "load_trip_files")
+    table = trip_files.load_trip_files(spark, read_trip_lines(spark, data_dir), path)
+    return trip_files.valid_rows(table)
