@@ -55,3 +55,21 @@ def test_matches_reference_sql(spark, root, folder, name):
     g = rows_of(got)
     assert len(g) == len(want)
     assert same_multiset(g, want)
+
+
+STREAMS = {
+    "stream_dedup_trip_feed": "DEDUP_TRIP_FEED",
+    "stream_trip_feed_upsert": "UPSERT_TRIP_FEED",
+    "stream_rides_by_day_user": "RIDES_BY_DAY_USER",
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_final_result_matches_reference_sql(spark, root, folder, name):
+    data_dir = f"{root}/{folder}"
+    got = getattr(jobs, name)(spark, data_dir)
+    want_rel = duck(data_dir).execute(getattr(feed_sql, STREAMS[name]))
+    want = want_rel.fetchall()
+    assert got.columns == [d[0] for d in want_rel.description]
+    assert same_multiset(rows_of(got), want)

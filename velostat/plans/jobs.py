@@ -17,7 +17,8 @@ from velostat.plans.io import write_and_read
 from velostat.schema import CLEAN_SCHEMA, TRIP_COLUMNS
 from velostat.session import new_run_dir
 from velostat.sources import trip_files
-from velostat.sources.tables import read_trip_feed, read_trip_lines, read_trips
+from velostat.sources.tables import read_trip_feed, read_trip_lines, read_trips, table_path
+from velostat.streaming import feed_streams
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,3 +320,38 @@ def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "load_trip_files")
     table = trip_files.load_trip_files(spark, read_trip_lines(spark, data_dir), path)
     return trip_files.valid_rows(table)
+
+
+# Streams over the message feed
+
+
+def _feed_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A file stream reads a folder or a glob; this glob names the one feed file.
+    return feed_streams.read_feed_stream(spark, table_path(data_dir, "trip_feed").rstrip("t") + "[t]")
+
+
+def stream_dedup_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate the feed as a stream into a stored table; return the table."""
+    run = new_run_dir(spark, "stream_dedup_trip_feed")
+    query = feed_streams.start_dedup(_feed_as_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return feed_streams.read_dedup(spark, f"{run}/table")
+
+
+def stream_trip_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to a stored copy of the trips as a stream; return the current table."""
+    run = new_run_dir(spark, "stream_trip_feed_upsert")
+    feed_streams.init_trip_table(spark, _raw(spark, data_dir), f"{run}/table")
+    query = feed_streams.start_upsert(_feed_as_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return feed_streams.read_trip_table(spark, f"{run}/table")
+
+
+def stream_rides_by_day_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep running counts of finished feed rides per start date and rider type."""
+    run = new_run_dir(spark, "stream_rides_by_day_user")
+    query = feed_streams.start_rides_by_day(
+        _feed_as_stream(spark, data_dir), f"{run}/changes", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return feed_streams.read_rides_by_day(spark, f"{run}/changes")
