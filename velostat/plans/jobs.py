@@ -8,9 +8,9 @@ stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velostat.operators import cleaning, feed, quality, reports
+from velostat.operators.cube import for_reports
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
@@ -366,18 +366,15 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all 43 reports as CSV files from one stored ride-count cube.
 
     The trips are scanned once, to build the cube; every report then reads the
-    cube, a table of at most a few tens of thousands of rows a year. Returns
-    one row per report: its name, its CSV file and the data rows in the file.
+    cube, a table of at most a few tens of thousands of rows a year, and one
+    job writes all the files. Returns one row per report: its name, its CSV
+    file and the data rows in the file.
     """
     run = new_run_dir(spark, "export_reports")
     cube_path = f"{run}/cube"
     cube = _cube(cleaning.clean(_raw(spark, data_dir)))
     write_cube(cube, cube_path)
-    stored = spark.read.schema(cube.schema).parquet(cube_path)
-    for name, report in catalog.REPORTS.items():
-        report_csv.export_report(report(stored), f"{run}/reports/{name}")
-    written = spark.read.text(f"{run}/reports/*/*.csv").select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"/reports/([^/]+)/", 1).alias("report"),
-        F.col("_metadata.file_path").alias("file"),
-    )
-    return written.groupBy("report", "file").agg((F.count(F.lit(1)) - 1).alias("rows"))
+    stored = for_reports(spark.read.schema(cube.schema).parquet(cube_path))
+    reports_path = f"{run}/reports"
+    report_csv.export_reports({name: report(stored) for name, report in catalog.REPORTS.items()}, reports_path)
+    return report_csv.written_files(spark, reports_path)
