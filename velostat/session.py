@@ -28,10 +28,11 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     if not sc.master.startswith("local"):
         raise RuntimeError(f"{_CONF_KEY} must name a folder shared by the cluster")
+    # The setting is fixed once the context starts; the context's own
+    # checkpoint folder is what later calls find.
     path = tempfile.mkdtemp(prefix="velostat-")
     sc.setCheckpointDir(path)
-    spark.conf.set(_CONF_KEY, path)
-    return path
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
