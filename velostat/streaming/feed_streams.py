@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,6 +153,21 @@ RIDE_STATE_SCHEMA = T.StructType(
 )
 
 
+def _newest_in(pdf: pd.DataFrame) -> tuple[int, int, int]:
+    """(msg_id, arrival_us, row) of the newest message: highest msg_id, first arrival on ties."""
+    msg = pdf["msg_id"].to_numpy()
+    arrival = pdf["arrival_us"].to_numpy()
+    row = int(np.lexsort((arrival, -msg))[0])
+    return int(msg[row]), int(arrival[row]), row
+
+
+def _or_none(value):
+    return None if value is None or pd.isna(value) else value
+
+
+DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
+
+
 def _track_ride(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -159,32 +175,29 @@ def _track_ride(
     ride_id = key[0]
     newest = None
     for pdf in batches:
-        top = pdf.sort_values(["msg_id", "arrival_us"], ascending=[False, True]).iloc[0]
-        if newest is None or (top.msg_id, -top.arrival_us) > (newest.msg_id, -newest.arrival_us):
-            newest = top
+        msg_id, arrival_us, row = _newest_in(pdf)
+        if newest is None or (msg_id, -arrival_us) > (newest[0], -newest[1]):
+            newest = (msg_id, arrival_us, pdf, row)
     if newest is None:
         return
+    msg_id, arrival_us, pdf, row = newest
     if state.exists:
-        msg_id, arrival_us, counted, day, member = state.get
-        if (newest.msg_id, -newest.arrival_us) <= (msg_id, -arrival_us):
+        old_msg_id, old_arrival_us, counted, day, member = state.get
+        if (msg_id, -arrival_us) <= (old_msg_id, -old_arrival_us):
             return
     else:
         counted, day, member = False, None, None
-    now_counted = bool(newest.event != VOID and newest.finished)
-    now_day = newest.ride_date if now_counted else None
-    now_member = newest.member_casual if now_counted else None
-    if now_day is not None and pd.isna(now_day):
-        now_day = None
-    if now_member is not None and pd.isna(now_member):
-        now_member = None
+    now_counted = bool(pdf["event"].iat[row] != VOID and pdf["finished"].iat[row])
+    now_day = _or_none(pdf["ride_date"].iat[row]) if now_counted else None
+    now_member = _or_none(pdf["member_casual"].iat[row]) if now_counted else None
     out = []
     if counted:
-        out.append((ride_id, int(newest.msg_id), day, member, -1))
+        out.append((ride_id, msg_id, day, member, -1))
     if now_counted:
-        out.append((ride_id, int(newest.msg_id), now_day, now_member, 1))
-    state.update((int(newest.msg_id), int(newest.arrival_us), now_counted, now_day, now_member))
+        out.append((ride_id, msg_id, now_day, now_member, 1))
+    state.update((msg_id, arrival_us, now_counted, now_day, now_member))
     if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
+        yield pd.DataFrame.from_records(out, columns=DELTA_COLUMNS)
 
 
 def start_rides_by_day(stream: DataFrame, deltas: str, checkpoint: str, **trigger) -> StreamingQuery:
