@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import cleaning, feed, quality, reports
+from velostat.operators import cleaning, feed, quality, reports, usage
 from velostat.operators.cube import for_reports
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
@@ -314,6 +314,33 @@ def hours_by_dow_fall(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hours_by_dow(_keyed(spark, data_dir), "Fall")
 
 
+# Stations, hours and distances of the clean rides
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean(_raw(spark, data_dir))
+
+
+def station_rides_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per start station and rider type, busiest station first."""
+    return usage.station_rides_by_user(_clean(spark, data_dir))
+
+
+def round_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rides ending at their start station, per month and rider type."""
+    return usage.round_trip_share(_clean(spark, data_dir))
+
+
+def hourly_rides_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per weekday and start hour, member and casual side by side."""
+    return usage.hourly_rides_by_user(_clean(spark, data_dir))
+
+
+def ride_distance_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line ride distance per rider type and bike type."""
+    return usage.ride_distance_by_user(_clean(spark, data_dir))
+
+
 # Delivered trip files
 
 
