@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import cleaning, feed, quality, reports, usage
+from velostat.operators import cleaning, feed, quality, reports, stations, usage
 from velostat.operators.cube import for_reports
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
@@ -341,6 +341,11 @@ def ride_distance_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.ride_distance_by_user(_clean(spark, data_dir))
 
 
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station id seen in the raw trips, with its usual name and coordinates."""
+    return stations.station_directory(_raw(spark, data_dir))
+
+
 # Delivered trip files
 
 
