@@ -134,17 +134,21 @@ def read_delivered_files(spark: SparkSession, paths: list[str] | str) -> DataFra
 
 
 def load_trip_files(
-    spark: SparkSession, lines: DataFrame, path: str, files_per_job: int = 64
+    spark: SparkSession, lines: DataFrame, path: str, files_per_job: int | None = None
 ) -> DataFrame:
     """Parse delivered lines into the table at ``path``, loading each file exactly once.
 
     The table is partitioned by file_name and holds the valid rows and the
     quarantined lines side by side (``reason`` tells them apart), so one
     Spark job commits a file's rows and its rejects together. Files already
-    in the table are skipped, and files are committed in jobs of
-    ``files_per_job``: after a stop, a rerun loads only the files whose job
-    had not committed, and none twice. Only the list of pending file names
-    reaches the driver.
+    in the table are skipped, so a rerun after a stop loads only the files
+    whose job had not committed, and none twice.
+
+    By default every pending file goes in one job: the lines are scanned once
+    whatever the number of files, and lost executors only rerun their tasks.
+    ``files_per_job`` commits files in smaller jobs instead, which bounds the
+    work a stopped driver loses at the price of one filtered scan per job.
+    Only the list of file names reaches the driver.
     """
     loaded: set[str] = set()
     if path_exists(spark, path):
@@ -153,11 +157,14 @@ def load_trip_files(
     pending = sorted(
         r.file_name for r in lines.select("file_name").distinct().collect() if r.file_name not in loaded
     )
-    for start in range(0, len(pending), files_per_job):
-        batch = pending[start : start + files_per_job]
-        parsed = parse_trip_lines(lines.where(F.col("file_name").isin(batch)))
+    size = files_per_job or max(len(pending), 1)
+    for start in range(0, len(pending), size):
+        batch = pending[start : start + size]
+        whole = len(batch) == len(pending) and not loaded
+        todo = lines if whole else lines.where(F.col("file_name").isin(batch))
         (
-            parsed.sortWithinPartitions("file_name")
+            parse_trip_lines(todo)
+            .sortWithinPartitions("file_name")
             .write.mode("append")
             .partitionBy("file_name")
             .parquet(path)
