@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from velostat.functions.exprs import (
     BIKE_TYPES,
     CASUAL,
+    WEIGHT,
     MEMBER,
     SEASONS,
     avg_minutes,
@@ -357,3 +358,29 @@ def hours_by_dow(df: DataFrame, season: str) -> DataFrame:
         ],
     )
 
+
+
+# Ride-length quartiles
+
+
+def length_quartiles_by_user(df: DataFrame) -> DataFrame:
+    """First quartile, median and third quartile of ride minutes per rider type.
+
+    Spark's exact ``percentile`` takes each row's ride count as its frequency,
+    so the cube and the rides give the same answer; it interpolates between
+    the two nearest rides. Its state per group is one count per distinct
+    length (about 60), and it aggregates partially before the shuffle.
+    """
+    q = F.percentile("duration_ride", [0.25, 0.5, 0.75], F.col(WEIGHT))
+    return (
+        df.groupBy("member_casual")
+        .agg(rides_where().alias("rides"), q.alias("_q"))
+        .orderBy(F.col("member_casual").asc_nulls_last())
+        .select(
+            "member_casual",
+            "rides",
+            F.col("_q")[0].alias("q1_minutes"),
+            F.col("_q")[1].alias("median_minutes"),
+            F.col("_q")[2].alias("q3_minutes"),
+        )
+    )

@@ -233,3 +233,13 @@ HOURS_BY_DOW_WINTER = hours_by_dow_sql("Winter")
 HOURS_BY_DOW_SPRING = hours_by_dow_sql("Spring")
 HOURS_BY_DOW_SUMMER = hours_by_dow_sql("Summer")
 HOURS_BY_DOW_FALL = hours_by_dow_sql("Fall")
+
+LENGTH_QUARTILES_BY_USER = f"""
+SELECT member_casual, {_n()} AS rides,
+       quantile_cont(duration_ride, 0.25) AS q1_minutes,
+       quantile_cont(duration_ride, 0.5) AS median_minutes,
+       quantile_cont(duration_ride, 0.75) AS q3_minutes
+FROM {_C}
+GROUP BY member_casual
+ORDER BY member_casual NULLS LAST
+"""

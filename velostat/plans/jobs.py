@@ -346,6 +346,11 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_directory(_raw(spark, data_dir))
 
 
+def length_quartiles_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of ride minutes per rider type."""
+    return reports.length_quartiles_by_user(_keyed(spark, data_dir))
+
+
 # Delivered trip files
 
 
