@@ -7,6 +7,8 @@ stored table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velostat.operators import cleaning, feed, quality, reports, stations, usage
@@ -404,8 +406,9 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The trips are scanned once, to build the cube; every report then reads the
     cube, a table of at most a few tens of thousands of rows a year, and one
-    job writes all the files. Returns one row per report: its name, its CSV
-    file and the data rows in the file.
+    job writes all the files. The report plans are built on a few threads at
+    once, since each is many small calls into Spark. Returns one row per
+    report: its name, its CSV file and the data rows in the file.
     """
     run = new_run_dir(spark, "export_reports")
     cube_path = f"{run}/cube"
@@ -413,5 +416,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     write_cube(cube, cube_path)
     stored = for_reports(spark.read.schema(cube.schema).parquet(cube_path))
     reports_path = f"{run}/reports"
-    report_csv.export_reports({name: report(stored) for name, report in catalog.REPORTS.items()}, reports_path)
+    with ThreadPoolExecutor(report_csv.PLAN_THREADS) as pool:
+        plans = dict(zip(catalog.REPORTS, pool.map(lambda report: report(stored), catalog.REPORTS.values())))
+    report_csv.export_reports(plans, reports_path)
     return report_csv.written_files(spark, reports_path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,10 @@ from pyspark.sql import types as T
 # Formatting of a CSV line: label padding is kept and NULL is an empty field.
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
 REPORT_COLUMN = "report"
+# Threads that build report plans at once. Building a plan is many small calls
+# from Python to Spark's JVM; the plans are independent, and Spark serves each
+# Python thread on a JVM thread of its own, so their calls overlap.
+PLAN_THREADS = 8
 
 
 def _scale_of(name: str) -> int | None:
@@ -83,12 +88,17 @@ def export_reports(reports: dict[str, DataFrame], path: str, mode: str = "errori
     """
     if not reports:
         return
-    fixed = {name: fixed_scale(df) for name, df in reports.items()}
-    spark = next(iter(fixed.values())).sparkSession
-    headers = spark.createDataFrame(
-        [(name, -1, header_line(df.columns)) for name, df in fixed.items()], LINE_SCHEMA
-    )
-    bodies = [csv_body(name, df) for name, df in fixed.items()]
+
+    def lines_of(item: tuple[str, DataFrame]) -> tuple[tuple, DataFrame]:
+        name, df = item
+        fixed = fixed_scale(df)
+        return (name, -1, header_line(fixed.columns)), csv_body(name, fixed)
+
+    with ThreadPoolExecutor(PLAN_THREADS) as pool:
+        built = list(pool.map(lines_of, reports.items()))
+    spark = built[0][1].sparkSession
+    headers = spark.createDataFrame([header for header, _ in built], LINE_SCHEMA)
+    bodies = [body for _, body in built]
     lines = reduce(DataFrame.unionByName, bodies, headers)
     (
         lines.repartition(REPORT_COLUMN)
