@@ -200,9 +200,10 @@ def audit(df: DataFrame) -> DataFrame:
     """Every audit check in one job: one row per check with its count and share of rows.
 
     The row-level counters come from one global aggregation, which leaves each
-    task as a single row. The duplicate-id count needs the ids grouped, so it
-    reads only the ride_id column and shuffles one partial count per id and task.
-    Both sides are single rows when they meet.
+    task as a single row; they are unpivoted into one row per check. The
+    duplicate-id count needs the ids grouped, so it reads only the ride_id
+    column and shuffles one partial count per id and task; its row, which has
+    no share, is appended to the others.
     """
     null_counts = [count_if(F.col(c).isNull()).alias(f"null_{c}") for c in TRIP_COLUMNS]
     counters = df.agg(
@@ -215,16 +216,23 @@ def audit(df: DataFrame) -> DataFrame:
         count_if(inverted()).alias("inverted"),
         count_if(in_range()).alias("in_range"),
     ).withColumn("missing_cells", sum((F.col(f"null_{c}") for c in TRIP_COLUMNS), F.lit(0)).cast("long"))
-    dup = duplicate_keys(df.select("ride_id")).agg(F.count(F.lit(1)).alias("duplicate_ride_ids"))
-    wide = counters.crossJoin(F.broadcast(dup)).withColumn("_rows", F.col("rows"))
-    long = wide.unpivot(["_rows"], AUDIT_CHECKS, "check", "count")
-    return long.select(
+    row_checks = [c for c in AUDIT_CHECKS if c != "duplicate_ride_ids"]
+    long = counters.withColumn("_rows", F.col("rows")).unpivot(["_rows"], row_checks, "check", "count")
+    shares = long.select(
         "check",
         F.col("count").cast("long").alias("count"),
-        F.when(F.col("check") == "duplicate_ride_ids", F.lit(None).cast("double"))
-        .otherwise(pct(F.col("count"), F.col("_rows")))
-        .alias("percentage"),
+        pct(F.col("count"), F.col("_rows")).alias("percentage"),
     )
+    dup = (
+        duplicate_keys(df.select("ride_id"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(
+            F.lit("duplicate_ride_ids").alias("check"),
+            F.col("count").cast("long").alias("count"),
+            F.lit(None).cast("double").alias("percentage"),
+        )
+    )
+    return shares.unionByName(dup)
 
 
 def approx_distinct_ride_ids(df: DataFrame, rsd: float = 0.01) -> DataFrame:
