@@ -117,8 +117,8 @@ def test_upsert_stream_after_restart(spark):
     assert (by_ride["A"][0].started_at, by_ride["A"][0].member_casual) == (D2, "casual")
 
 
-def test_running_counts_follow_revisions(spark):
-    run = new_run_dir(spark, "test-stream-counts")
+def _running_counts_follow_revisions(spark, job):
+    run = new_run_dir(spark, job)
     landing, out, ckpt = f"{run}/landing", f"{run}/changes", f"{run}/ckpt"
     _land(spark, landing, 0)
     _run(feed_streams.start_rides_by_day, spark, landing, out, ckpt)
@@ -132,3 +132,20 @@ def test_running_counts_follow_revisions(spark):
     # voided in the batch that finished it; T1 is a finished member ride.
     assert counts == {(D1.date(), "casual"): 1, (D2.date(), "casual"): 1, (D2.date(), "member"): 1}
     assert spark.read.parquet(out).where(F.col("delta") < 0).count() == 1
+
+
+def test_running_counts_follow_revisions(spark):
+    _running_counts_follow_revisions(spark, "test-stream-counts")
+
+
+def test_running_counts_with_rocksdb_state(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _running_counts_follow_revisions(spark, "test-stream-counts-rocksdb")
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -22,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velostat.operators.feed import VOID, apply_latest, dedup_messages, latest_messages
@@ -200,6 +200,54 @@ def _track_ride(
         yield pd.DataFrame.from_records(out, columns=DELTA_COLUMNS)
 
 
+class RideCounter(StatefulProcessor):
+    """Emit count changes for one ride when a newer message moves it between groups.
+
+    The state of a ride is its newest message so far (msg_id, arrival) and the
+    group it is counted in, if any. Rows are handled one by one, with no
+    pandas frame per ride.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.newest = handle.getValueState("newest", RIDE_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        top = None
+        for row in rows:
+            if top is None or (row.msg_id, -row.arrival_us) > (top.msg_id, -top.arrival_us):
+                top = row
+        if top is None:
+            return iter([])
+        if self.newest.exists():
+            msg_id, arrival_us, counted, day, member = self.newest.get()
+            if (top.msg_id, -top.arrival_us) <= (msg_id, -arrival_us):
+                return iter([])
+        else:
+            counted, day, member = False, None, None
+        now_counted = bool(top.event != VOID and top.finished)
+        now_day = top.ride_date if now_counted else None
+        now_member = top.member_casual if now_counted else None
+        out = []
+        if counted:
+            out.append(Row(ride_id=key[0], msg_id=top.msg_id, ride_date=day, member_casual=member, delta=-1))
+        if now_counted:
+            out.append(
+                Row(ride_id=key[0], msg_id=top.msg_id, ride_date=now_day, member_casual=now_member, delta=1)
+            )
+        self.newest.update((top.msg_id, top.arrival_us, now_counted, now_day, now_member))
+        return iter(out)
+
+    def close(self) -> None:
+        pass
+
+
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _uses_rocksdb(spark: SparkSession) -> bool:
+    return (spark.conf.get(_STATE_STORE_CONF, "") or "").endswith("RocksDBStateStoreProvider")
+
+
 def start_rides_by_day(stream: DataFrame, deltas: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep running counts of finished rides per start date and rider type.
 
@@ -208,6 +256,11 @@ def start_rides_by_day(stream: DataFrame, deltas: str, checkpoint: str, **trigge
     message; when a later message moves the ride, the job appends a -1 for the
     old group and a +1 for the new one. The file sink's log makes every
     appended change exactly-once across restarts.
+
+    With the RocksDB state store (the store to use for large state) the
+    per-ride step is ``transformWithState``, which handles rows without a
+    pandas frame per ride; with another store it is ``applyInPandasWithState``.
+    A checkpoint keeps the operator it was started with.
     """
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
     slim = stream.select(
@@ -219,13 +272,17 @@ def start_rides_by_day(stream: DataFrame, deltas: str, checkpoint: str, **trigge
         "member_casual",
         F.col("ended_at").isNotNull().alias("finished"),
     )
-    changes = slim.groupBy("ride_id").applyInPandasWithState(
-        _track_ride,
-        DELTA_SCHEMA,
-        RIDE_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    rides = slim.groupBy("ride_id")
+    if _uses_rocksdb(stream.sparkSession):
+        changes = rides.transformWithState(RideCounter(), DELTA_SCHEMA, "Append", "None")
+    else:
+        changes = rides.applyInPandasWithState(
+            _track_ride,
+            DELTA_SCHEMA,
+            RIDE_STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     writer = (
         changes.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
