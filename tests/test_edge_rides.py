@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from velostat.operators import cleaning, quality, reports
+from velostat.operators import cleaning, quality, reports, usage
 from velostat.operators.cube import ride_keys
 from velostat.plans import catalog
 from velostat.schema import TRIP_SCHEMA
@@ -174,3 +174,18 @@ def test_each_report_scans_once_without_python(keyed, name):
     plan = _plan(catalog.REPORTS[name](keyed))
     assert plan.count("FileScan parquet") == 1
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["station_rides_by_user", "round_trip_share", "hourly_rides_by_user", "ride_distance_by_user"]
+)
+def test_usage_reports_scan_once_without_python(spark, root, name):
+    plan = _plan(getattr(usage, name)(cleaning.clean(read_trips(spark, f"{root}/sf0.01"))))
+    assert plan.count("FileScan parquet") == 1
+    assert "EvalPython" not in plan
+
+
+def test_quartiles_scan_once_without_python(keyed):
+    plan = _plan(reports.length_quartiles_by_user(keyed))
+    assert plan.count("FileScan parquet") == 1
+    assert "EvalPython" not in plan
