@@ -54,15 +54,24 @@ def _msg_range(df: DataFrame) -> tuple[int, int] | None:
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows not yet stored at path (matched on keys), looking only in their msg_id range."""
-    bounds = _msg_range(rows)
-    if bounds is None:
-        return
-    stored = _stored(spark, path, rows.schema)
-    if stored is not None:
-        seen = stored.where(F.col("msg_id").between(*bounds)).select(*keys)
-        rows = rows.join(seen, on=keys, how="left_anti")
-    rows.write.mode("append").parquet(path)
+    """Append the rows not yet stored at path (matched on keys), looking only in their msg_id range.
+
+    The batch's rows are used twice (for the range, then for the write), so
+    they are kept for the batch; a lost executor's part is recomputed.
+    """
+    kept = rows.persist()
+    try:
+        bounds = _msg_range(kept)
+        if bounds is None:
+            return
+        new = kept
+        stored = _stored(spark, path, kept.schema)
+        if stored is not None:
+            seen = stored.where(F.col("msg_id").between(*bounds)).select(*keys)
+            new = kept.join(seen, on=keys, how="left_anti")
+        new.write.mode("append").parquet(path)
+    finally:
+        kept.unpersist()
 
 
 # Deduplication
