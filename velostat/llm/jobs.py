@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostat.llm import language_net, packing, quality_cascade, secret_scan, shards, warc_bundles
+from velostat.llm import decontamination, language_net, near_duplicates, ngram_scores, packing, quality_cascade, secret_scan, shards, token_counts, warc_bundles
 from velostat.llm.tokens import read_vocabulary
 from velostat.session import new_run_dir
 from velostat.sources.tables import table_path
@@ -37,6 +37,12 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, also one with its parts moved about, and the share they hold."""
+    documents, benchmark = (_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contaminated(documents, benchmark)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts by kind, a digest of the known forms, and all places."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
@@ -54,6 +60,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of every document under a unigram model."""
+    documents = _table(spark, data_dir, "documents")
+    return documents.select("doc_id", token_counts.token_count(spark, F.col("text"), read_vocabulary()).alias("tokens"))
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page into WARC bundles, read them back and report each record."""
     folder = new_run_dir(spark, "page_archive")
@@ -69,6 +81,11 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is under a language model of all documents."""
+    return ngram_scores.score_documents(_table(spark, data_dir, "documents"), read_vocabulary())
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a network trained on two thirds of them; the rest are held out."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
@@ -96,3 +113,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document's tokens into sequences of at most 1024; where each piece went."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return packing.pack_documents(documents, ["doc_id"], read_vocabulary()).drop("ids")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id of the documents nearly equal to it."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velostat.llm.tokens import encoder
 from velostat.plans.io import write_and_read
@@ -198,12 +199,8 @@ def pack_documents(
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     plain = df.select(*keys, F.col(text).cast("string").alias(text))
-    made = spark.createDataFrame([], PIECE).schema
-    schema = df.select(*keys).schema
-    names = [*schema.names, *made.names]
-    for field in made:
-        schema = schema.add(field)
-    cut = plain.mapInArrow(_cutter(shared, end_id, size, text, names), schema)
+    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(PIECE)])
+    cut = plain.mapInArrow(_cutter(shared, end_id, size, text, schema.names), schema)
     pieces = write_and_read(spark, cut, new_run_dir(spark, "packing"))
 
     # A piece's rank among all of its length: those in earlier parts, then those before it in its part.

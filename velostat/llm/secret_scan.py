@@ -160,4 +160,4 @@ def without_secrets(text: Column, findings: Column, mark: str = "[secret]") -> C
         step,
         lambda acc: F.array_join(F.concat(acc["parts"], F.array(cut(acc["at"], F.length(text)))), mark),
     )
-    return F.when(F.size(findings) > 0, joined).otherwise(text)
+    return F.when(findings.isNotNull() & (F.size(findings) > 0), joined).otherwise(text)
