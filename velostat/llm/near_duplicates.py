@@ -18,8 +18,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velostat.llm.components import connected_components
 from velostat.llm.shingles import WordHashes, shingle_hashes, word_hashes
@@ -94,50 +95,75 @@ class Sampler:
     For each of the draws, a shingle's hash picks a row of the table: r and c
     from the gamma distribution (2, 1) and b from the uniform one. With t =
     floor(ln(weight) / r + b), the shingle of the smallest ln(c) - r (t - b + 1)
-    is drawn, and it counts as the same only together with t.
+    is drawn, and it counts as the same only together with t. The table is small
+    enough for a processor's cache; of shingles with equal rows the smaller wins.
     """
 
-    def __init__(self, draws: int, seed: int = 11, table: int = 1 << 16):
+    def __init__(self, draws: int, seed: int = 11, bits: int = 14):
         rng = np.random.default_rng(seed)
-        r, c, b = rng.gamma(2, 1, table), rng.gamma(2, 1, table), rng.random(table)
-        self.table = np.stack([1 / r, b, r, np.log(c) + r * (b - 1)], axis=1).astype(np.float32)
+        r, c, b = rng.gamma(2, 1, 1 << bits), rng.gamma(2, 1, 1 << bits), rng.random(1 << bits)
+        self.table = [x.astype(np.float32) for x in (1 / r, b, r, np.log(c) + r * (b - 1))]
+        self.shift = np.uint64(64 - bits)
         self.factors = rng.integers(1, 1 << 63, draws, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def draw(self, shingles: np.ndarray, weights: np.ndarray, block: int = 2048) -> np.ndarray:
+    def draw(self, shingles: np.ndarray, weights: np.ndarray, block: int = 1024) -> np.ndarray:
         """One 64-bit number for each draw."""
         logs = np.log(weights).astype(np.float32)
         least = np.full(len(self.factors), np.inf, np.float32)
-        drawn = np.zeros(len(self.factors), np.uint64)
+        drawn, lines = np.zeros(len(self.factors), np.uint64), np.arange(len(self.factors))
         for at in range(0, len(shingles), block):
             own = shingles[at : at + block]
-            row = (own * self.factors[:, None]) >> np.uint64(48)
-            inverse, b, r, rest = (self.table[:, k][row] for k in range(4))
-            t = np.floor(logs[at : at + block] * inverse + b)
-            value = rest - r * t
+            row = ((own * self.factors[:, None]) >> self.shift).view(np.int64)
+            inverse, b, r, rest = (column.take(row, mode="clip") for column in self.table)
+            inverse *= logs[at : at + block]
+            inverse += b
+            t = np.floor(inverse, out=inverse)
+            r *= t
+            value = np.subtract(rest, r, out=rest)
             best = value.argmin(axis=1)
-            lines = np.arange(len(best))
-            better = value[lines, best] < least
-            least = np.where(better, value[lines, best], least)
+            low = value[lines, best]
+            better = low < least
+            least = np.where(better, low, least)
             steps = t[lines, best].astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             drawn = np.where(better, own[best] ^ steps, drawn)
         return drawn
 
 
+def _sketch(drawn: np.ndarray) -> np.ndarray:
+    """Four bits of each draw, 16 draws to a number."""
+    bits = np.zeros(-(-len(drawn) // 16) * 16, np.uint64)
+    bits[: len(drawn)] = (drawn * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(60)
+    return (bits.reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+
+def _may_be_similar(a: str, b: str, least: float) -> Column:
+    """Whether two sketches differ in few enough draws for a similarity of least.
+
+    Of pairs just that similar, about one in 100 differs more; of more similar ones, hardly any.
+    """
+    differing = F.lit(0)
+    for i in range(-(-BANDS * ROWS // 16)):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        for step in (1, 2):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, step))
+        differing += F.bit_count(x.bitwiseAND(0x1111111111111111))
+    return differing <= BANDS * ROWS * (1 - least + 0.12) * 15 / 16
+
+
 def _signer(weights, text: str, names: list[str]):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, sampler = Weights(*weights.value), Sampler(BANDS * ROWS)
+        number = np.arange(BANDS, dtype=np.uint64)[:, None]  # part of each band, so that bands never mix
         for batch in batches:
-            bands = []
+            bands, sketches = [], []
             for value in batch.column(text):
                 shingles, own = sets.of(value.as_py())
-                if len(shingles):
-                    found = sampler.draw(shingles, own).reshape(BANDS, ROWS)
-                    # The band's number is part of it, so bands never mix.
-                    bands.append(shingle_hashes(np.append(found, np.arange(BANDS, dtype=np.uint64)[:, None], 1).ravel(), ROWS + 1)[:: ROWS + 1].view(np.int64))
-                else:
-                    bands.append(np.empty(0, np.int64))
-            kept = batch.drop_columns([text])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(bands, pa.list_(pa.int64()))], names=names)
+                drawn = sampler.draw(shingles, own) if len(shingles) else np.empty(0, np.uint64)
+                sketches.append(_sketch(drawn).view(np.int64))
+                rows = np.append(drawn.reshape(-1, ROWS), number[: len(drawn) // ROWS], 1)
+                bands.append(shingle_hashes(rows.ravel(), ROWS + 1)[:: ROWS + 1].view(np.int64))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches)]
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns([text]).columns, *lists], names=names)
 
     return sign
 
@@ -185,8 +211,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
 
     In each bucket of a band, every text is first compared with one of them, so
     a large group of copies takes as many comparisons as it has texts. Only
-    texts that this leaves outside the group are then compared with all others
-    of the bucket, so no two similar texts of a bucket are missed.
+    texts that this leaves outside the group are then held against all others of
+    the bucket, by a sketch of their samples first and then exactly.
     """
     spark = df.sparkSession
     store = lambda table, name: write_and_read(spark, table, new_run_dir(spark, name))
@@ -194,12 +220,15 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     texts = texts.withColumn("digest", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))))
     weights = spark.sparkContext.broadcast(word_weights(texts, "text"))
 
-    names = ["key", "digest", "bands"]
-    kinds = f"key {texts.schema['key'].dataType.simpleString()}, digest binary, bands array<bigint>"
-    signed = store(texts.select("key", "digest", "text").mapInArrow(_signer(weights, "text", names), kinds), "near_signatures")
+    signatures = StructType.fromDDL("digest binary, bands array<bigint>, sketch array<bigint>")
+    schema = StructType([texts.schema["key"], *signatures])
+    signed = texts.select("key", "digest", "text").mapInArrow(_signer(weights, "text", schema.names), schema)
+    signed = store(signed, "near_signatures")
     # Equal texts have equal bands, so one of them stands for all.
-    nodes = signed.groupBy("digest").agg(F.first("bands").alias("bands"), F.min("key").alias("key"))
-    members = nodes.select("digest", "key", F.explode("bands").alias("band"))
+    nodes = signed.groupBy("digest").agg(
+        F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min("key").alias("key")
+    )
+    members = nodes.select("*", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("digest").alias("first"), F.count("*").alias("texts")).where("texts > 1")
     members = store(members.join(shared.select("band", "first"), "band"), "near_buckets")
     wanted = members.select("digest", "key").distinct()
@@ -211,17 +240,21 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     found = connected_components(links)
 
     placed = members.join(found, members["digest"] == found["node"], "left").select(
-        "band", "digest", "first", F.coalesce("component", "digest").alias("component")
+        "band", "bands", "sketch", "digest", F.coalesce("component", "digest").alias("component"), "first"
     )
     centres = placed.where("digest = first").select("band", F.col("component").alias("centre"))
-    placed = store(placed.join(centres, "band"), "near_placed")
-    outside = placed.where("component != centre").select("band", F.col("digest").alias("a"), F.col("component").alias("own"))
-    more = (
-        outside.join(placed, "band")
-        .where("own != component AND digest != first")
-        .select(F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b"))
-        .distinct()
-    )
+    placed = placed.join(centres, "band").withColumn("outside", F.col("component") != F.col("centre"))
+    placed = store(placed.drop("centre", "first"), "near_placed")
+    outside = placed.where("outside").toDF(*(f"own_{c}" for c in placed.columns))
+    more = outside.join(
+        placed,
+        (F.col("own_band") == F.col("band"))
+        & (F.col("own_component") != F.col("component"))
+        & (~F.col("outside") | (F.col("own_digest") < F.col("digest")))
+        & _may_be_similar("own_sketch", "sketch", least)
+        # A pair that shares several bands is compared in one of them.
+        & (F.array_min(F.array_intersect("own_bands", "bands")) == F.col("band")),
+    ).select(F.col("own_digest").alias("a"), F.col("digest").alias("b"))
     links = links.unionByName(_similar(more, candidates, weights, least))
     found = connected_components(links)
 

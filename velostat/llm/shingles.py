@@ -27,7 +27,8 @@ class WordHashes(dict):
 
 def word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
     """Hashes of a text's words in order; case and punctuation don't matter."""
-    return np.array([known[w] for w in WORD.findall((text or "").lower())], np.uint64)
+    words = WORD.findall((text or "").lower())
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
