@@ -28,7 +28,7 @@ from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 14, 5  # texts of similarity 0.8 agree in a band with probability 0.996, of 0.3 with 0.03
+BANDS, ROWS = 12, 5  # texts of similarity 0.8 agree in a band with probability 0.991, of 0.3 with 0.03
 # Words in fewer documents than this share weigh alike, so the table of words has at most
 # the mean number of a text's distinct words times 1,000 rows, whatever the corpus.
 COMMON = 1e-3
