@@ -216,29 +216,27 @@ def _make_folder(folder: str) -> None:
 def _reader(folder: str):
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        unpacker = zstandard.ZstdDecompressor()
+        unpacker, name, file, places = zstandard.ZstdDecompressor(), None, None, []
         for batch in batches:
-            for bundle, frames in zip(batch.column("bundle").to_pylist(), batch.column("frames").to_pylist()):
-                with store.open_input_file(f"{root}/{bundle}") as file:
+            for bundle, frame in zip(batch.column("bundle").to_pylist(), batch.column("frame").to_pylist()):
+                if bundle != name:
+                    name, file = bundle, store.open_input_file(f"{root}/{bundle}")
                     places = frame_places(file)
-                    for frame in sorted(frames):
-                        at, size = places[frame]
-                        file.seek(at)
-                        records = parse_records(unpacker.decompress(file.read(size)))
-                        yield _batch([tuple(r.values()) for r in records], RECORD_ARROW)
+                at, size = places[frame]
+                file.seek(at)
+                records = parse_records(unpacker.decompress(file.read(size)))
+                yield _batch([tuple(r.values()) for r in records], RECORD_ARROW)
 
     return read
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records (see RECORD) of all frames that index names, one task's bundles at a time.
+    """The records (see RECORD) of all frames that index names; frames are spread over the tasks.
 
     Pass part of an index to read only the frames that hold its records. A
     revisit's payload is NULL; its size and digest are those of the page that
     it refers to.
     """
-    spark = index.sparkSession
-    frames = index.groupBy("bundle").agg(F.collect_set("frame").alias("frames"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frames.repartition(tasks, "bundle").mapInArrow(_reader(folder), RECORD)
-
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = index.select("bundle", "frame").distinct().repartition(tasks, F.xxhash64("bundle", "frame"))
+    return frames.sortWithinPartitions("bundle", "frame").mapInArrow(_reader(folder), RECORD)
