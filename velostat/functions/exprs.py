@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
 # Ride-length bounds of a plausible ride, in seconds, both ends included.
 MIN_RIDE_SECONDS = 60
@@ -33,25 +34,22 @@ BIKE_TYPES = {"classic": "classic_bike", "electric": "electric_bike", "docked":
 # Labels are padded to the width of the longest English month or weekday name.
 LABEL_WIDTH = 9
 
-_MICROS_PER_SECOND = 1_000_000
-_MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
-
-
-def duration_us(start: str = "started_at", end: str = "ended_at") -> Column:
-    """Exact wall-clock ride length in microseconds; NULL when a timestamp is NULL."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
-
 
 def duration_interval(start: str = "started_at", end: str = "ended_at") -> Column:
     """Exact ride length as a day-to-second interval."""
     return F.col(end) - F.col(start)
 
 
+def duration_seconds(start: str = "started_at", end: str = "ended_at") -> Column:
+    """Exact wall-clock ride length in seconds, the same in every session time zone; NULL for a NULL timestamp."""
+    return duration_interval(start, end).cast(DayTimeIntervalType(3, 3)).cast("decimal(20,6)")
+
+
 def in_range(
     lo_seconds: int = MIN_RIDE_SECONDS, hi_seconds: int = MAX_RIDE_SECONDS
 ) -> Column:
     """True when the exact duration lies within [lo, hi] seconds; NULL for a NULL timestamp."""
-    return duration_us().between(lo_seconds * _MICROS_PER_SECOND, hi_seconds * _MICROS_PER_SECOND)
+    return duration_seconds().between(lo_seconds, hi_seconds)
 
 
 def inverted() -> Column:
@@ -61,7 +59,7 @@ def inverted() -> Column:
 
 def whole_minutes() -> Column:
     """Duration in whole minutes, ties rounded to the even minute (90 s and 150 s give 2)."""
-    return F.bround(duration_us() / F.lit(_MICROS_PER_MINUTE)).cast("int")
+    return F.bround(duration_seconds() / 60).cast("int")
 
 
 def season_of(ts: str = "started_at") -> Column:

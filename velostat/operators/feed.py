@@ -38,8 +38,7 @@ def newest_first() -> Column:
     copy that arrived first is taken, as deduplication does.
     """
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    arrival_us = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at"))
-    return F.struct(F.col("msg_id"), -arrival_us)
+    return F.struct(F.col("msg_id"), epoch - F.col("received_at"))
 
 
 def latest_messages(feed: DataFrame) -> DataFrame:
