@@ -45,21 +45,3 @@ def write_cube(cube: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store the cube as a Parquet table; AQE merges its small shuffle partitions."""
     cube.write.mode(mode).parquet(path)
 
-
-# Largest cube that one task reads for the reports. A year of rides fills at
-# most 12 months x 7 weekdays x 2 rider types x 3 bike types x 62 lengths,
-# about 31,000 rows, whatever the number of rides.
-SINGLE_TASK_CUBE_ROWS = 2_000_000
-
-
-def for_reports(cube: DataFrame, max_single_task_rows: int = SINGLE_TASK_CUBE_ROWS) -> DataFrame:
-    """A stored cube as the reports should read it: in one partition when it is small.
-
-    One partition already satisfies every grouping and ordering, so each report
-    over it runs as one task with no shuffle. The size is checked first (a
-    count of the stored cube); a cube above the bound keeps its partitions and
-    the reports aggregate and sort across tasks as usual.
-    """
-    if cube.count() <= max_single_task_rows:
-        return cube.coalesce(1)
-    return cube
