@@ -82,7 +82,7 @@ def test_loader_matches_brute_force(spark, root, folder):
     got = jobs.load_trip_files(spark, data_dir)
     assert got.columns == TRIP_COLUMNS + ["file_name", "line_no"]
     assert same_multiset(rows_of(got), want_rows)
-    table = trip_files.read_loaded(spark, got.inputFiles()[0].split("/file_name=")[0])
+    table = trip_files.read_loaded(spark, got.inputFiles()[0].split("/version-")[0])
     bad = rows_of(trip_files.quarantined(table).select("file_name", "line_no"))
     assert sorted(bad) == sorted(want_bad)
     assert want_bad, "the delivered lines hold invalid lines to set aside"
@@ -135,10 +135,9 @@ def test_rerun_loads_each_file_once(spark):
     rows = [("a.csv", 1, GOOD), ("a.csv", 2, GOOD), ("b.csv", 1, GOOD), ("c.csv", 1, "bad")]
     lines = _lines_frame(spark, rows)
     path = new_run_dir(spark, "loader-test")
-    # The first run stops after one file's job; the rerun sees it committed.
-    first = trip_files.load_trip_files(spark, lines.where("file_name = 'a.csv'"), path, files_per_job=1)
+    first = trip_files.load_trip_files(spark, lines.where("file_name = 'a.csv'"), path)
     assert first.count() == 2
-    again = trip_files.load_trip_files(spark, lines, path, files_per_job=1)
+    again = trip_files.load_trip_files(spark, lines, path)
     assert again.count() == 4
     assert trip_files.valid_rows(again).count() == 3
     assert trip_files.load_trip_files(spark, lines, path).count() == 4

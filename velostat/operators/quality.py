@@ -28,15 +28,9 @@ def _unrounded_share(part: Column, whole: Column) -> Column:
     return F.try_divide(F.lit(100.0) * part.cast("double"), whole.cast("double"))
 
 
-def preview(df: DataFrame, n: int = 50, ordered: bool = True) -> DataFrame:
-    """Up to n rows of the table.
-
-    With ``ordered`` the rows are the first n by all columns, NULLs last, so the
-    preview is the same on every run; Spark keeps only n rows per task for it.
-    """
-    if not ordered:
-        return df.limit(n)
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]).limit(n)
+def preview(df: DataFrame, n: int = 50) -> DataFrame:
+    """Any n rows of the table (all if it has fewer), read from as few files as that takes."""
+    return df.limit(n)
 
 
 def duration_histogram(df: DataFrame, only_in_range: bool = False) -> DataFrame:

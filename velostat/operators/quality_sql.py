@@ -27,10 +27,6 @@ def _n(cond: str) -> str:
     return f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT)"
 
 
-_ORDER_ALL = ", ".join(f"{c} ASC NULLS LAST" for c in TRIP_COLUMNS)
-
-PREVIEW_RIDES = f"SELECT * FROM trips ORDER BY {_ORDER_ALL} LIMIT 50"
-
 DURATION_HISTOGRAM = "SELECT ended_at - started_at AS duration, CAST(count(*) AS BIGINT) AS count FROM trips GROUP BY 1"
 
 DURATION_IN_RANGE_SHARE = f"""

@@ -7,71 +7,64 @@ pair it is seen with most often. Docked bikes report the dock's exact
 position and electric bikes jitter around it, so the most frequent pair is
 the dock. A few ids are seen with more than one name; ``names`` counts them.
 
-Every vote is a count per (station, value) followed by a ``min_by`` per
-station, and both aggregates are partial before their shuffle. The busiest
-station, about a tenth of all rows, therefore reaches each shuffle as one row
-per task, and no station's sightings are ever gathered in one place.
+Each ride gives both of its ends in one scan. They are counted by station, name
+and position, and both votes start from these counts. All aggregates are partial
+before their shuffle, so the busiest station, about a tenth of all rows, is never
+gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def sightings(trips: DataFrame) -> DataFrame:
     """One row per ride end that names a station: id, name, coordinates, start or end."""
-    ends = []
-    for side, is_start in (("start", True), ("end", False)):
-        ends.append(
-            trips.where(F.col(f"{side}_station_id").isNotNull()).select(
-                F.col(f"{side}_station_id").alias("station_id"),
-                F.col(f"{side}_station_name").alias("name"),
-                F.col(f"{side}_lat").alias("lat"),
-                F.col(f"{side}_lng").alias("lng"),
-                F.lit(is_start).alias("is_start"),
-            )
+
+    def end(side: str) -> Column:
+        return F.struct(
+            F.col(f"{side}_station_id").alias("station_id"),
+            F.col(f"{side}_station_name").alias("name"),
+            F.col(f"{side}_lat").alias("lat"),
+            F.col(f"{side}_lng").alias("lng"),
+            F.lit(side == "start").alias("is_start"),
         )
-    return ends[0].unionByName(ends[1])
 
+    return trips.select(F.inline(F.array(end("start"), end("end")))).where(F.col("station_id").isNotNull())
 
-def _vote(counted: DataFrame, value_cols: list[str], alias: str, *extra) -> DataFrame:
-    """Per station, from counts per (station, value) in ``_n``: the most frequent value,
-    ties to the smallest, and the number of distinct values, plus ``extra`` aggregates."""
-    value = F.struct(*[F.col(c) for c in value_cols])
-    # The smallest (-count, value) is the most frequent value, ties to the smallest value.
-    order = F.struct((-F.col("_n")).alias("neg_n"), *[F.col(c) for c in value_cols])
-    return counted.groupBy("station_id").agg(
-        F.min_by(value, order).alias(alias), F.count(F.lit(1)).alias(f"{alias}_count"), *extra
-    )
+
+def _most_frequent(value: list[str]) -> Column:
+    """The value seen most often, ties to the smallest; one with a NULL in it never wins."""
+    whole = F.lit(True)
+    for c in value:
+        whole = whole & F.col(c).isNotNull()
+    return F.min_by(F.struct(*value), F.when(whole, F.struct(-(F.col("starts") + F.col("ends")), *value)))
 
 
 def station_directory(trips: DataFrame) -> DataFrame:
-    """One row per station id, by id: most frequent name and coordinates, starts and ends."""
-    seen = sightings(trips)
-    by_name = seen.groupBy("station_id", "name").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(F.col("is_start"), F.lit(1))).alias("_starts"),
-        F.count(F.when(~F.col("is_start"), F.lit(1))).alias("_ends"),
+    """One row per station id, by id: most frequent name and coordinates, names, starts and ends."""
+    uses = [F.sum("starts").alias("starts"), F.sum("ends").alias("ends")]
+    seen = (
+        sightings(trips)
+        .groupBy("station_id", "name", "lat", "lng")
+        .agg(F.count_if("is_start").alias("starts"), F.count_if(~F.col("is_start")).alias("ends"))
     )
-    names = _vote(
-        by_name, ["name"], "_name",
-        F.sum("_starts").cast("long").alias("starts"), F.sum("_ends").cast("long").alias("ends"),
+    names = (
+        seen.groupBy("station_id", "name")
+        .agg(*uses)
+        .groupBy("station_id")
+        .agg(_most_frequent(["name"]).alias("best"), F.count("name").alias("names"), *uses)
+    )
+    places = (
+        seen.groupBy("station_id", "lat", "lng")
+        .agg(*uses)
+        .groupBy("station_id")
+        .agg(_most_frequent(["lat", "lng"]).alias("at"))
     )
-    located = seen.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    by_place = located.groupBy("station_id", "lat", "lng").agg(F.count(F.lit(1)).alias("_n"))
-    places = _vote(by_place, ["lat", "lng"], "_at")
     # Both sides hold one row per station, so the join pairs rows one to one.
     return (
-        names.join(places, "station_id", "left")
-        .select(
-            "station_id",
-            F.col("_name.name").alias("station_name"),
-            F.col("_name_count").alias("names"),
-            F.col("_at.lat").alias("lat"),
-            F.col("_at.lng").alias("lng"),
-            "starts",
-            "ends",
-        )
+        names.join(places, "station_id")
+        .select("station_id", F.col("best.name").alias("station_name"), "names", "at.lat", "at.lng", "starts", "ends")
         .orderBy("station_id")
     )

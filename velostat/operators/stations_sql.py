@@ -11,8 +11,8 @@ WITH seen AS (
 ),
 by_name AS (SELECT station_id, name, count(*) AS n FROM seen GROUP BY station_id, name),
 best_name AS (
-    SELECT station_id, name, count(*) OVER (PARTITION BY station_id) AS names,
-           row_number() OVER (PARTITION BY station_id ORDER BY n DESC, name ASC NULLS FIRST) AS rk
+    SELECT station_id, name, count(name) OVER (PARTITION BY station_id) AS names,
+           row_number() OVER (PARTITION BY station_id ORDER BY name IS NULL, n DESC, name) AS rk
     FROM by_name
 ),
 by_place AS (

@@ -12,11 +12,14 @@ plain decimal number. Empty fields become NULL; other text is kept exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from velostat.session import path_exists
-from velostat.schema import COORDINATE_COLUMNS, TIMESTAMP_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from velostat.schema import COORDINATE_COLUMNS, TIMESTAMP_COLUMNS, TRIP_COLUMNS, TRIP_LINE_SCHEMA, TRIP_SCHEMA
+from velostat.session import complete_versions, next_version
 
 HEADER = ",".join(TRIP_COLUMNS)
 BYTE_ORDER_MARK = "\ufeff"
@@ -29,6 +32,8 @@ _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _DECIMAL_TEXT = r"^-?\d+(?:\.\d+)?$"
 
 PARSED_COLUMNS = TRIP_COLUMNS + ["file_name", "line_no"]
+# Declared, as a file name of digits only would otherwise be read as a number.
+LOADED_SCHEMA = StructType([*TRIP_SCHEMA, *TRIP_LINE_SCHEMA]).add("reason", StringType())
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
@@ -62,13 +67,8 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     # With an odd number of quotes the line never leaves a quoted field, so its
     # fields cannot be told apart.
     unbalanced = (F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))) % 2 == 1
-    fields = {c: F.col("_raw")[i] for i, c in enumerate(TRIP_COLUMNS)}
-
-    def value(c: str) -> Column:
-        return F.when(~empty(c), _unquote(fields[c]))
-
-    def empty(c: str) -> Column:
-        return fields[c] == ""
+    # An empty field is a NULL, quoted or not; all tests see the text without its quotes.
+    fields = {c: F.nullif(_unquote(F.get("_raw", F.lit(i))), F.lit("")) for i, c in enumerate(TRIP_COLUMNS)}
 
     def timestamp(c: str) -> Column:
         return F.when(fields[c].rlike(_TIMESTAMP_TEXT), fields[c].try_cast("timestamp_ntz"))
@@ -81,9 +81,9 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         F.format_string("expected %d fields, found %d", F.lit(len(TRIP_COLUMNS)), n_fields),
     )
     for c in TIMESTAMP_COLUMNS:
-        reason = reason.when(~empty(c) & timestamp(c).isNull(), F.lit(f"bad timestamp in {c}"))
+        reason = reason.when(fields[c].isNotNull() & timestamp(c).isNull(), F.lit(f"bad timestamp in {c}"))
     for c in COORDINATE_COLUMNS:
-        reason = reason.when(~empty(c) & coordinate(c).isNull(), F.lit(f"bad coordinate in {c}"))
+        reason = reason.when(fields[c].isNotNull() & coordinate(c).isNull(), F.lit(f"bad coordinate in {c}"))
 
     typed = {}
     for c in TRIP_COLUMNS:
@@ -92,7 +92,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         elif c in COORDINATE_COLUMNS:
             typed[c] = coordinate(c)
         else:
-            typed[c] = value(c)
+            typed[c] = fields[c]
     judged = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull()
     return judged.select(
@@ -133,47 +133,24 @@ def read_delivered_files(spark: SparkSession, paths: list[str] | str) -> DataFra
     )
 
 
-def load_trip_files(
-    spark: SparkSession, lines: DataFrame, path: str, files_per_job: int | None = None
-) -> DataFrame:
-    """Parse delivered lines into the table at ``path``, loading each file exactly once.
-
-    The table is partitioned by file_name and holds the valid rows and the
-    quarantined lines side by side (``reason`` tells them apart), so one
-    Spark job commits a file's rows and its rejects together. Files already
-    in the table are skipped, so a rerun after a stop loads only the files
-    whose job had not committed, and none twice.
+def load_trip_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Parse delivered lines into the table at ``table``, loading each file exactly once.
 
-    By default every pending file goes in one job: the lines are scanned once
-    whatever the number of files, and lost executors only rerun their tasks.
-    ``files_per_job`` commits files in smaller jobs instead, which bounds the
-    work a stopped driver loses at the price of one filtered scan per job.
-    Only the list of file names reaches the driver.
+    Every call adds one version folder, partitioned by file_name, with the valid
+    rows and the quarantined lines side by side (``reason`` tells them apart).
+    A version counts only once its job has finished, so a stopped load leaves
+    nothing behind in the table, and the next call loads its files. Files that
+    the table has are skipped. File names are compared on the executors.
     """
-    loaded: set[str] = set()
-    if path_exists(spark, path):
-        done = spark.read.parquet(path).select("file_name").distinct()
-        loaded = {r.file_name for r in done.collect()}
-    pending = sorted(
-        r.file_name for r in lines.select("file_name").distinct().collect() if r.file_name not in loaded
-    )
-    size = files_per_job or max(len(pending), 1)
-    for start in range(0, len(pending), size):
-        batch = pending[start : start + size]
-        whole = len(batch) == len(pending) and not loaded
-        todo = lines if whole else lines.where(F.col("file_name").isin(batch))
-        (
-            parse_trip_lines(todo)
-            .sortWithinPartitions("file_name")
-            .write.mode("append")
-            .partitionBy("file_name")
-            .parquet(path)
-        )
-    return read_loaded(spark, path)
-
-
-def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    if complete_versions(spark, table):
+        lines = lines.join(read_loaded(spark, table).select("file_name").distinct(), "file_name", "left_anti")
+    parsed = parse_trip_lines(lines).sortWithinPartitions("file_name")
+    parsed.write.partitionBy("file_name").parquet(next_version(spark, table))
+    return read_loaded(spark, table)
+
+
+def read_loaded(spark: SparkSession, table: str) -> DataFrame:
     """The loader's table: parsed columns of every loaded line, valid or not."""
-    schema = TRIP_SCHEMA.fieldNames()
-    stored = spark.read.parquet(path)
-    return stored.select(*schema, "file_name", "line_no", "line", "reason")
+    stored = spark.read.schema(LOADED_SCHEMA)
+    parts = [stored.parquet(version) for version in complete_versions(spark, table)]
+    return reduce(DataFrame.unionByName, parts).select(*LOADED_SCHEMA.fieldNames())
