@@ -20,7 +20,7 @@ def _reference(name: str) -> str:
 
 NAMES = [
     "clean_trips", "ride_count_cube", "audit_trips", "dedup_trip_feed", "upsert_trip_feed",
-    "preview_rides", "duration_histogram", "duration_in_range_share", "duration_histogram_in_range",
+    "duration_histogram", "duration_in_range_share", "duration_histogram_in_range",
     "null_ride_id_count", "duplicate_ride_ids", "ride_id_length_histogram", "missing_cells_total",
     "null_profile", "null_profile_view", "null_profile_share", "missing_station_share",
     "midnight_rides", "valid_date_range_share", "ordered_timestamps_share",
@@ -75,19 +75,3 @@ def test_stream_final_result_matches_reference_sql(spark, root, folder, name):
     want = want_rel.fetchall()
     assert got.columns == [d[0] for d in want_rel.description]
     assert same_multiset(rows_of(got), want)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_running_counts_on_rocksdb_match_reference_sql(spark, root, folder):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        data_dir = f"{root}/{folder}"
-        got = rows_of(jobs.stream_rides_by_day_user(spark, data_dir))
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-    assert same_multiset(got, duck(data_dir).execute(feed_sql.RIDES_BY_DAY_USER).fetchall())

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from velostat.schema import FEED_SCHEMA, TRIP_SCHEMA
 from velostat.session import new_run_dir
 from velostat.streaming import feed_streams
@@ -117,8 +115,8 @@ def test_upsert_stream_after_restart(spark):
     assert (by_ride["A"][0].started_at, by_ride["A"][0].member_casual) == (D2, "casual")
 
 
-def _running_counts_follow_revisions(spark, job):
-    run = new_run_dir(spark, job)
+def test_running_counts_follow_revisions(spark):
+    run = new_run_dir(spark, "test-stream-counts")
     landing, out, ckpt = f"{run}/landing", f"{run}/changes", f"{run}/ckpt"
     _land(spark, landing, 0)
     _run(feed_streams.start_rides_by_day, spark, landing, out, ckpt)
@@ -131,21 +129,7 @@ def _running_counts_follow_revisions(spark, job):
     # A moved to the next day as a casual ride; B kept its newer message; C was
     # voided in the batch that finished it; T1 is a finished member ride.
     assert counts == {(D1.date(), "casual"): 1, (D2.date(), "casual"): 1, (D2.date(), "member"): 1}
-    assert spark.read.parquet(out).where(F.col("delta") < 0).count() == 1
-
-
-def test_running_counts_follow_revisions(spark):
-    _running_counts_follow_revisions(spark, "test-stream-counts")
-
-
-def test_running_counts_with_rocksdb_state(spark):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        _running_counts_follow_revisions(spark, "test-stream-counts-rocksdb")
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    feed_streams.compact_log(spark, out)
+    assert feed_streams.read_log(spark, out).count() == 4  # one message for each ride
+    again = {(r.ride_date, r.member_casual): r.rides for r in feed_streams.read_rides_by_day(spark, out).collect()}
+    assert again == counts

@@ -12,14 +12,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from velostat.operators import cleaning, feed, quality, reports, stations, usage
-from velostat.operators.cube import for_reports
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
 from velostat.plans import catalog
 from velostat.plans.io import write_and_read
 from velostat.schema import CLEAN_SCHEMA, TRIP_COLUMNS
-from velostat.session import new_run_dir
+from velostat.session import new_run_dir, next_version
 from velostat.sources import report_csv, trip_files
 from velostat.sources.tables import read_trip_feed, read_trip_lines, read_trips, table_path
 from velostat.streaming import feed_streams
@@ -37,10 +36,14 @@ def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning and stored tables
 
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw trips and store them partitioned by season; return the stored table."""
-    path = new_run_dir(spark, "clean_trips")
-    cleaning.write_clean(cleaning.clean(_raw(spark, data_dir)), path, mode="overwrite")
+def clean_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Clean the raw trips and store them partitioned by season; return the stored table.
+
+    Given a table's folder, a rerun replaces its rows: it adds a new version
+    there, and ``complete_versions`` names the current one last.
+    """
+    path = next_version(spark, table or new_run_dir(spark, "clean_trips"))
+    cleaning.write_clean(cleaning.clean(_raw(spark, data_dir)), path)
     stored = spark.read.schema(CLEAN_SCHEMA).parquet(path)
     return stored.select(*CLEAN_SCHEMA.fieldNames())
 
@@ -356,14 +359,17 @@ def length_quartiles_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 # Delivered trip files
 
 
-def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the delivered trip lines into typed raw rows, quarantining invalid lines."""
-    path = new_run_dir(spark, "load_trip_files")
-    table = trip_files.load_trip_files(spark, read_trip_lines(spark, data_dir), path)
-    return trip_files.valid_rows(table)
+def load_trip_files(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Parse the delivered trip lines into typed raw rows, quarantining invalid lines.
+
+    Given a table's folder, only files that it doesn't have yet are loaded.
+    """
+    path = table or new_run_dir(spark, "load_trip_files")
+    return trip_files.valid_rows(trip_files.load_trip_files(spark, read_trip_lines(spark, data_dir), path))
 
 
-# Streams over the message feed
+# Streams over the message feed. Each keeps its table and its progress in one folder; given the folder of an
+# earlier run, it goes on from there.
 
 
 def _feed_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,26 +377,26 @@ def _feed_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_streams.read_feed_stream(spark, table_path(data_dir, "trip_feed").rstrip("t") + "[t]")
 
 
-def stream_dedup_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_trip_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Deduplicate the feed as a stream into a stored table; return the table."""
-    run = new_run_dir(spark, "stream_dedup_trip_feed")
+    run = folder or new_run_dir(spark, "stream_dedup_trip_feed")
     query = feed_streams.start_dedup(_feed_as_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return feed_streams.read_dedup(spark, f"{run}/table")
 
 
-def stream_trip_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_feed_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the feed to a stored copy of the trips as a stream; return the current table."""
-    run = new_run_dir(spark, "stream_trip_feed_upsert")
+    run = folder or new_run_dir(spark, "stream_trip_feed_upsert")
     feed_streams.init_trip_table(spark, _raw(spark, data_dir), f"{run}/table")
     query = feed_streams.start_upsert(_feed_as_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return feed_streams.read_trip_table(spark, f"{run}/table")
 
 
-def stream_rides_by_day_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rides_by_day_user(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep running counts of finished feed rides per start date and rider type."""
-    run = new_run_dir(spark, "stream_rides_by_day_user")
+    run = folder or new_run_dir(spark, "stream_rides_by_day_user")
     query = feed_streams.start_rides_by_day(
         _feed_as_stream(spark, data_dir), f"{run}/changes", f"{run}/checkpoint"
     )
@@ -414,7 +420,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     cube_path = f"{run}/cube"
     cube = _cube(cleaning.clean(_raw(spark, data_dir)))
     write_cube(cube, cube_path)
-    stored = for_reports(spark.read.schema(cube.schema).parquet(cube_path))
+    stored = spark.read.schema(cube.schema).parquet(cube_path)
     reports_path = f"{run}/reports"
     with ThreadPoolExecutor(report_csv.PLAN_THREADS) as pool:
         plans = dict(zip(catalog.REPORTS, pool.map(lambda report: report(stored), catalog.REPORTS.values())))

@@ -56,3 +56,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders of a table's finished versions, oldest first; a stopped write leaves none."""
+    names = sorted(n for n in list_dirs(spark, table) if n.startswith("version-"))
+    return [f"{table}/{n}" for n in names if path_exists(spark, f"{table}/{n}/_SUCCESS")]
+
+
+def next_version(spark: SparkSession, table: str) -> str:
+    """A new version folder, later than all others of the table. Nothing is ever overwritten."""
+    numbers = [int(n.removeprefix("version-")) for n in list_dirs(spark, table) if n.startswith("version-")]
+    return f"{table}/version-{max(numbers, default=0) + 1:08d}"

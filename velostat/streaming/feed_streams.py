@@ -17,20 +17,14 @@ skip files of other ranges; msg_id grows with time, so that range stays narrow.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from velostat.operators.feed import VOID, apply_latest, dedup_messages, latest_messages
 from velostat.schema import FEED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from velostat.session import path_exists
+from velostat.session import complete_versions, next_version, path_exists
 
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -89,28 +83,48 @@ def start_dedup(stream: DataFrame, table: str, checkpoint: str, **trigger) -> St
 
 
 def read_dedup(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(table)
+    """The stored messages; no rows if the feed had none."""
+    stored = _stored(spark, table, FEED_SCHEMA)
+    return spark.createDataFrame([], FEED_SCHEMA) if stored is None else stored
 
 
-# Upsert into the trip table
+# A log of the newest messages, on which the upsert and the running counts rest
+
+
+def _start_log(stream: DataFrame, log: str, checkpoint: str, **trigger) -> StreamingQuery:
+    spark = stream.sparkSession
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        path = (complete_versions(spark, log) or [f"{log}/version-00000000"])[-1]
+        _append_new(spark, latest_messages(batch), path, ["ride_id", "msg_id", "received_at"])
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_log(spark: SparkSession, log: str) -> DataFrame:
+    """The newest message of each ride and batch; no rows before the first batch."""
+    versions = complete_versions(spark, log)
+    return spark.read.schema(FEED_SCHEMA).parquet(versions[-1]) if versions else spark.createDataFrame([], FEED_SCHEMA)
+
 
+def compact_log(spark: SparkSession, log: str) -> None:
+    """Start a new version of the log with one message per ride; what is read from it stays the same.
 
-def _base(table: str) -> str:
-    return f"{table.rstrip('/')}/base"
+    Each ride keeps its message number, so a message that arrives still later
+    is judged as before. Call it while no stream writes to the log. Older
+    versions are no longer read and may be deleted.
+    """
+    latest_messages(read_log(spark, log)).sort("msg_id").write.parquet(next_version(spark, log))
 
 
-def _changes(table: str) -> str:
-    return f"{table.rstrip('/')}/changes"
+# Upsert into the trip table
 
 
 def init_trip_table(spark: SparkSession, trips: DataFrame, table: str) -> None:
-    """Store the starting trip rows once; an existing table is kept as it is."""
-    base = _base(table)
-    if path_exists(spark, f"{base}/_SUCCESS"):
-        return
-    if path_exists(spark, base):
-        raise RuntimeError(f"{base} holds an unfinished copy of the trips; remove it to start over")
-    trips.select(*TRIP_COLUMNS).write.mode("errorifexists").parquet(base)
+    """Store the starting trip rows once; a copy that was stopped is made anew, a finished one is kept."""
+    if not complete_versions(spark, f"{table}/base"):
+        trips.select(*TRIP_COLUMNS).write.parquet(next_version(spark, f"{table}/base"))
 
 
 def start_upsert(stream: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -120,191 +134,28 @@ def start_upsert(stream: DataFrame, table: str, checkpoint: str, **trigger) -> S
     per ride; ``read_trip_table`` resolves the two. Storing changes instead of
     rewriting rows keeps a batch's cost to the size of the batch.
     """
-    spark = stream.sparkSession
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_new(spark, latest_messages(batch), _changes(table), ["ride_id", "msg_id", "received_at"])
-
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start_log(stream, f"{table}/changes", checkpoint, **trigger)
 
 
 def read_trip_table(spark: SparkSession, table: str) -> DataFrame:
     """The current trip table: starting rows with each ride's newest message applied."""
-    base = spark.read.schema(TRIP_SCHEMA).parquet(_base(table))
-    changes = _stored(spark, _changes(table), FEED_SCHEMA)
-    if changes is None:
-        return base
-    return apply_latest(base, latest_messages(changes))
+    base = spark.read.schema(TRIP_SCHEMA).parquet(complete_versions(spark, f"{table}/base")[-1])
+    return apply_latest(base, latest_messages(read_log(spark, f"{table}/changes")))
 
 
 # Running counts of finished rides per start date and rider type
 
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("ride_id", T.StringType()),
-        T.StructField("msg_id", T.LongType()),
-        T.StructField("ride_date", T.DateType()),
-        T.StructField("member_casual", T.StringType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-# Per ride: the newest message so far (msg_id, arrival in microseconds) and
-# the group it is counted in, if any.
-RIDE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_id", T.LongType()),
-        T.StructField("arrival_us", T.LongType()),
-        T.StructField("counted", T.BooleanType()),
-        T.StructField("ride_date", T.DateType()),
-        T.StructField("member_casual", T.StringType()),
-    ]
-)
-
-
-def _newest_in(pdf: pd.DataFrame) -> tuple[int, int, int]:
-    """(msg_id, arrival_us, row) of the newest message: highest msg_id, first arrival on ties."""
-    msg = pdf["msg_id"].to_numpy()
-    arrival = pdf["arrival_us"].to_numpy()
-    row = int(np.lexsort((arrival, -msg))[0])
-    return int(msg[row]), int(arrival[row]), row
-
-
-def _or_none(value):
-    return None if value is None or pd.isna(value) else value
-
-
-DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
-
-
-def _track_ride(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit count changes for one ride when a newer message moves it between groups."""
-    ride_id = key[0]
-    newest = None
-    for pdf in batches:
-        msg_id, arrival_us, row = _newest_in(pdf)
-        if newest is None or (msg_id, -arrival_us) > (newest[0], -newest[1]):
-            newest = (msg_id, arrival_us, pdf, row)
-    if newest is None:
-        return
-    msg_id, arrival_us, pdf, row = newest
-    if state.exists:
-        old_msg_id, old_arrival_us, counted, day, member = state.get
-        if (msg_id, -arrival_us) <= (old_msg_id, -old_arrival_us):
-            return
-    else:
-        counted, day, member = False, None, None
-    now_counted = bool(pdf["event"].iat[row] != VOID and pdf["finished"].iat[row])
-    now_day = _or_none(pdf["ride_date"].iat[row]) if now_counted else None
-    now_member = _or_none(pdf["member_casual"].iat[row]) if now_counted else None
-    out = []
-    if counted:
-        out.append((ride_id, msg_id, day, member, -1))
-    if now_counted:
-        out.append((ride_id, msg_id, now_day, now_member, 1))
-    state.update((msg_id, arrival_us, now_counted, now_day, now_member))
-    if out:
-        yield pd.DataFrame.from_records(out, columns=DELTA_COLUMNS)
-
-
-class RideCounter(StatefulProcessor):
-    """Emit count changes for one ride when a newer message moves it between groups.
-
-    The state of a ride is its newest message so far (msg_id, arrival) and the
-    group it is counted in, if any. Rows are handled one by one, with no
-    pandas frame per ride.
-    """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.newest = handle.getValueState("newest", RIDE_STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        top = None
-        for row in rows:
-            if top is None or (row.msg_id, -row.arrival_us) > (top.msg_id, -top.arrival_us):
-                top = row
-        if top is None:
-            return iter([])
-        if self.newest.exists():
-            msg_id, arrival_us, counted, day, member = self.newest.get()
-            if (top.msg_id, -top.arrival_us) <= (msg_id, -arrival_us):
-                return iter([])
-        else:
-            counted, day, member = False, None, None
-        now_counted = bool(top.event != VOID and top.finished)
-        now_day = top.ride_date if now_counted else None
-        now_member = top.member_casual if now_counted else None
-        out = []
-        if counted:
-            out.append(Row(ride_id=key[0], msg_id=top.msg_id, ride_date=day, member_casual=member, delta=-1))
-        if now_counted:
-            out.append(
-                Row(ride_id=key[0], msg_id=top.msg_id, ride_date=now_day, member_casual=now_member, delta=1)
-            )
-        self.newest.update((top.msg_id, top.arrival_us, now_counted, now_day, now_member))
-        return iter(out)
-
-    def close(self) -> None:
-        pass
-
-
-_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-
-
-def _uses_rocksdb(spark: SparkSession) -> bool:
-    return (spark.conf.get(_STATE_STORE_CONF, "") or "").endswith("RocksDBStateStoreProvider")
-
-
-def start_rides_by_day(stream: DataFrame, deltas: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep running counts of finished rides per start date and rider type.
-
-    A ride counts in the group of its newest message unless that message is a
-    void or lacks an end. Spark's state store keeps each ride's newest
-    message; when a later message moves the ride, the job appends a -1 for the
-    old group and a +1 for the new one. The file sink's log makes every
-    appended change exactly-once across restarts.
-
-    With the RocksDB state store (the store to use for large state) the
-    per-ride step is ``transformWithState``, which handles rows without a
-    pandas frame per ride; with another store it is ``applyInPandasWithState``.
-    A checkpoint keeps the operator it was started with.
+def start_rides_by_day(stream: DataFrame, log: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep what running counts of finished rides per start date and rider type need.
+
+    Each batch adds the newest message of its rides to the log, as the upsert
+    does, so a ride that a later message moves or voids is counted anew.
     """
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    slim = stream.select(
-        "ride_id",
-        "msg_id",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")).alias("arrival_us"),
-        "event",
-        F.to_date("started_at").alias("ride_date"),
-        "member_casual",
-        F.col("ended_at").isNotNull().alias("finished"),
-    )
-    rides = slim.groupBy("ride_id")
-    if _uses_rocksdb(stream.sparkSession):
-        changes = rides.transformWithState(RideCounter(), DELTA_SCHEMA, "Append", "None")
-    else:
-        changes = rides.applyInPandasWithState(
-            _track_ride,
-            DELTA_SCHEMA,
-            RIDE_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    writer = (
-        changes.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start(deltas)
-
-
-def read_rides_by_day(spark: SparkSession, deltas: str) -> DataFrame:
-    """Current counts: the sum of all count changes per group, groups at zero left out."""
-    changes = spark.read.schema(DELTA_SCHEMA).parquet(deltas)
-    return (
-        changes.groupBy("ride_date", "member_casual")
-        .agg(F.sum("delta").cast("long").alias("rides"))
-        .where(F.col("rides") != 0)
-    )
+    return _start_log(stream, log, checkpoint, **trigger)
+
+
+def read_rides_by_day(spark: SparkSession, log: str) -> DataFrame:
+    """Current counts: each ride is in the group of its newest message, unless that is a void or lacks an end."""
+    finished = latest_messages(read_log(spark, log)).where((F.col("event") != VOID) & F.col("ended_at").isNotNull())
+    return finished.groupBy(F.to_date("started_at").alias("ride_date"), "member_casual").agg(F.count("*").alias("rides"))
