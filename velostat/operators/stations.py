@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velostat.operators.components import connected_components
+
 
 def sightings(trips: DataFrame) -> DataFrame:
     """One row per ride end that names a station: id, name, coordinates, start or end."""
@@ -68,3 +70,32 @@ def station_directory(trips: DataFrame) -> DataFrame:
         .select("station_id", F.col("best.name").alias("station_name"), "names", "at.lat", "at.lng", "starts", "ends")
         .orderBy("station_id")
     )
+
+
+def resolve_stations(trips: DataFrame, registry: DataFrame) -> DataFrame:
+    """Station ids that mean the same station, as they share a name, directly or over other ids.
+
+    One row per id: main_id, the smallest id of its station, and how many ids and
+    names the station has. Names are compared without blanks around them; a
+    missing or blank name links nothing.
+    """
+    name = F.trim("name")
+    known = registry.select("station_id", F.col("station_name").alias("name")).where("station_id IS NOT NULL")
+    pairs = (
+        sightings(trips)
+        .select("station_id", "name")
+        .unionByName(known)
+        .select("station_id", F.when(name != "", name).alias("name"))
+        .distinct()
+    )
+    # Each id is linked to the smallest one of the same name, which joins them all.
+    smallest = pairs.where("name IS NOT NULL").groupBy("name").agg(F.min("station_id").alias("b"))
+    links = pairs.join(smallest, "name").select(F.col("station_id").alias("a"), "b")
+    found = connected_components(links)
+    placed = pairs.join(found, pairs["station_id"] == found["node"], "left").select(
+        "station_id", "name", F.coalesce("component", "station_id").alias("main_id")
+    )
+    size = placed.groupBy("main_id").agg(
+        F.count_distinct("station_id").alias("ids"), F.count_distinct("name").alias("names")
+    )
+    return placed.select("station_id", "main_id").distinct().join(size, "main_id").select("station_id", "main_id", "ids", "names")

@@ -36,3 +36,21 @@ JOIN best_name AS b ON b.station_id = u.station_id AND b.rk = 1
 LEFT JOIN best_place AS p ON p.station_id = u.station_id AND p.rk = 1
 ORDER BY u.station_id
 """
+
+RESOLVE_STATIONS = """
+WITH RECURSIVE pairs AS (
+    SELECT DISTINCT id, nullif(trim(name, ' '), '') AS name FROM (
+        SELECT start_station_id AS id, start_station_name AS name FROM trips
+        UNION ALL SELECT end_station_id, end_station_name FROM trips
+        UNION ALL SELECT station_id, station_name FROM station_registry
+    ) WHERE id IS NOT NULL
+),
+reached AS (
+    SELECT DISTINCT id, id AS other FROM pairs
+    UNION
+    SELECT r.id, q.id FROM reached AS r JOIN pairs AS p ON p.id = r.other JOIN pairs AS q ON q.name = p.name
+)
+SELECT r.id AS station_id, min(other) AS main_id, count(DISTINCT other) AS ids, count(DISTINCT p.name) AS names
+FROM reached AS r JOIN pairs AS p ON p.id = r.other
+GROUP BY r.id
+"""

@@ -53,6 +53,17 @@ FEED_SCHEMA = T.StructType(
 )
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
+STATION_REGISTRY_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType(), True),
+        T.StructField("valid_from", T.TimestampNTZType(), True),
+        T.StructField("station_name", T.StringType(), True),
+        T.StructField("lat", T.DoubleType(), True),
+        T.StructField("lng", T.DoubleType(), True),
+        T.StructField("capacity", T.LongType(), True),
+    ]
+)
+
 TRIP_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
