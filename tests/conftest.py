@@ -42,7 +42,7 @@ def root() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ("trips", "trip_feed", "trip_lines"):
+    for name in ("trips", "trip_feed", "trip_lines", "station_registry"):
         path = f"{data_dir}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

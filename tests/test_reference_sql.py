@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duck, rows_of, same_multiset
-from velostat.operators import cleaning_sql, feed_sql, quality_sql, reports_sql, stations_sql, usage_sql
+from velostat.operators import cleaning_sql, feed_sql, fleet_sql, quality_sql, reports_sql, stations_sql, usage_sql
 from velostat.plans import jobs
 
-_SQL_MODULES = (quality_sql, reports_sql, cleaning_sql, feed_sql, usage_sql, stations_sql)
+_SQL_MODULES = (quality_sql, reports_sql, cleaning_sql, feed_sql, usage_sql, stations_sql, fleet_sql)
 
 
 def _reference(name: str) -> str:
@@ -42,6 +42,7 @@ NAMES = [
     "hours_by_dow_winter", "hours_by_dow_spring", "hours_by_dow_summer", "hours_by_dow_fall",
     "station_rides_by_user", "round_trip_share", "hourly_rides_by_user", "ride_distance_by_user",
     "station_directory", "length_quartiles_by_user",
+    "resolve_stations", "casual_commute_share", "peak_bikes_in_use", "station_dock_demand", "preview_feed_changes",
 ]
 
 

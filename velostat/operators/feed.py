@@ -71,3 +71,43 @@ def upsert_feed(trips: DataFrame, feed: DataFrame) -> DataFrame:
     Applying the same feed to the result again gives the same rows.
     """
     return apply_latest(trips, latest_messages(feed))
+
+
+def preview_changes(trips: DataFrame, feed: DataFrame) -> DataFrame:
+    """What merging the feed would do to each of its rides; the trips stay as they are.
+
+    change is 'added', 'changed', 'unchanged', 'removed' (by a void) or 'ignored'
+    (a void of a ride that isn't in trips). changed_columns names the columns in
+    which the ride's latest message differs from any of its trips rows.
+    """
+    latest = latest_messages(feed).select("event", *TRIP_COLUMNS)
+    stored = trips.select("ride_id", F.struct(*TRIP_COLUMNS).alias("trip"))
+    differs = [F.max(~F.col(c).eqNullSafe(F.col(f"trip.{c}"))).alias(f"differs_{c}") for c in TRIP_COLUMNS]
+    # One row for each ride: its trips rows are folded before they meet.
+    found = (
+        latest.join(stored, "ride_id")
+        .groupBy("ride_id")
+        .agg(F.count("*").alias("trips_rows"), *differs)
+        .select(
+            "ride_id",
+            "trips_rows",
+            F.array_compact(
+                F.array(*(F.when(F.col(f"differs_{c}"), F.lit(c)) for c in TRIP_COLUMNS))
+            ).alias("differing"),
+        )
+    )
+    void, known = F.col("event") == VOID, F.col("trips_rows").isNotNull()
+    changed = F.when(known & ~void, F.col("differing")).otherwise(F.array().cast("array<string>"))
+    change = (
+        F.when(void & known, "removed")
+        .when(void, "ignored")
+        .when(~known, "added")
+        .when(F.size(changed) > 0, "changed")
+        .otherwise("unchanged")
+    )
+    return latest.join(found, "ride_id", "left").select(
+        "ride_id",
+        change.alias("change"),
+        F.coalesce("trips_rows", F.lit(0)).cast("long").alias("trips_rows"),
+        changed.alias("changed_columns"),
+    )

@@ -30,3 +30,20 @@ SELECT CAST(started_at AS DATE) AS ride_date, member_casual, CAST(count(*) AS BI
 FROM ({_LATEST}) WHERE event <> 'void' AND ended_at IS NOT NULL
 GROUP BY ALL
 """
+
+_DIFFERS = ", ".join(
+    f"CASE WHEN bool_or(l.{c} IS DISTINCT FROM t.{c}) THEN '{c}' END" for c in TRIP_COLUMNS
+)
+PREVIEW_FEED_CHANGES = f"""
+WITH latest AS ({_LATEST}),
+found AS (
+    SELECT ride_id, count(*) AS n, list_filter([{_DIFFERS}], lambda x: x IS NOT NULL) AS columns
+    FROM latest AS l JOIN trips AS t USING (ride_id) GROUP BY ride_id
+)
+SELECT ride_id,
+       CASE WHEN event = 'void' THEN CASE WHEN n > 0 THEN 'removed' ELSE 'ignored' END
+            WHEN n IS NULL THEN 'added' WHEN len(columns) > 0 THEN 'changed' ELSE 'unchanged' END AS change,
+       CAST(coalesce(n, 0) AS BIGINT) AS trips_rows,
+       CASE WHEN event = 'void' OR n IS NULL THEN CAST([] AS VARCHAR[]) ELSE columns END AS changed_columns
+FROM latest LEFT JOIN found USING (ride_id)
+"""

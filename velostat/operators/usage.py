@@ -128,3 +128,27 @@ def ride_distance_by_user(clean: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("member_casual").asc_nulls_last(), F.col("rideable_type").asc_nulls_last())
     )
+
+
+# Clock hours in which people ride to and from work: from the first up to, not including, the second.
+COMMUTE_HOURS = ((7, 10), (16, 19))
+
+
+def casual_commute_share(clean: DataFrame, hours: tuple[tuple[int, int], ...] = COMMUTE_HOURS) -> DataFrame:
+    """Casual rides that start on a weekday in commuting hours, and their share, per month.
+
+    Years are pooled, January comes first, and rides without a start form a
+    last row of their own.
+    """
+    commuting = F.lit(False)
+    for first, end in hours:
+        commuting |= F.hour("started_at").between(first, end - 1)
+    commuting &= dow_number("started_at").between(1, 5)
+    rides, commutes = F.count(F.lit(1)), count_if(commuting)
+    return (
+        clean.where(is_rider(CASUAL))
+        .groupBy(month_number("started_at").alias("_month"))
+        .agg(rides.alias("casual_rides"), commutes.alias("commute_rides"), pct(commutes, rides).alias("commute_percentage"))
+        .orderBy(F.col("_month").asc_nulls_last())
+        .select(month_label(F.col("_month")).alias("month"), "casual_rides", "commute_rides", "commute_percentage")
+    )

@@ -52,3 +52,13 @@ FROM (SELECT *, {_DISTANCE_M} AS d FROM {_C}) AS m
 GROUP BY member_casual, rideable_type
 ORDER BY member_casual NULLS LAST, rideable_type NULLS LAST
 """
+
+_COMMUTE = "dow_num BETWEEN 1 AND 5 AND hour(started_at) IN (7, 8, 9, 16, 17, 18)"
+CASUAL_COMMUTE_SHARE = f"""
+SELECT month_label AS month, {_n()} AS casual_rides, {_n(_COMMUTE)} AS commute_rides,
+       {_pct(_n(_COMMUTE), _n())} AS commute_percentage
+FROM {_C}
+WHERE {_CASUAL}
+GROUP BY month_num, month_label
+ORDER BY month_num NULLS LAST
+"""

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import cleaning, feed, quality, reports, stations, usage
+from velostat.operators import cleaning, feed, fleet, quality, reports, stations, usage
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
@@ -20,7 +20,7 @@ from velostat.plans.io import write_and_read
 from velostat.schema import CLEAN_SCHEMA, TRIP_COLUMNS
 from velostat.session import new_run_dir, next_version
 from velostat.sources import report_csv, trip_files
-from velostat.sources.tables import read_trip_feed, read_trip_lines, read_trips, table_path
+from velostat.sources.tables import read_station_registry, read_trip_feed, read_trip_lines, read_trips, table_path
 from velostat.streaming import feed_streams
 
 
@@ -356,6 +356,31 @@ def length_quartiles_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.length_quartiles_by_user(_keyed(spark, data_dir))
 
 
+def resolve_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station ids mean the same station after renaming and renumbering."""
+    return stations.resolve_stations(_raw(spark, data_dir), read_station_registry(spark, data_dir))
+
+
+def casual_commute_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of casual rides that start on weekdays in commuting hours, per month."""
+    return usage.casual_commute_share(_clean(spark, data_dir))
+
+
+def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bikes out at the same time in each hour."""
+    return fleet.peak_bikes_in_use(_clean(spark, data_dir))
+
+
+def station_dock_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Docks needed and present per station and day."""
+    return fleet.station_dock_demand(_clean(spark, data_dir), read_station_registry(spark, data_dir))
+
+
+def preview_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the message feed would change in the trips, ride by ride."""
+    return feed.preview_changes(_raw(spark, data_dir), read_trip_feed(spark, data_dir))
+
+
 # Delivered trip files
 
 
