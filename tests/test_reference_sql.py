@@ -64,6 +64,7 @@ STREAMS = {
     "stream_dedup_trip_feed": "DEDUP_TRIP_FEED",
     "stream_trip_feed_upsert": "UPSERT_TRIP_FEED",
     "stream_rides_by_day_user": "RIDES_BY_DAY_USER",
+    "stream_overdue_rides": "STREAM_OVERDUE_RIDES",
 }
 
 

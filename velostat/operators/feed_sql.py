@@ -47,3 +47,10 @@ SELECT ride_id,
        CASE WHEN event = 'void' OR n IS NULL THEN CAST([] AS VARCHAR[]) ELSE columns END AS changed_columns
 FROM latest LEFT JOIN found USING (ride_id)
 """
+
+STREAM_OVERDUE_RIDES = f"""
+SELECT ride_id, rideable_type, started_at, start_station_id, member_casual,
+       date_diff('microsecond', started_at, now) // 60000000 AS minutes_out
+FROM ({_LATEST}), (SELECT max(received_at) AS now FROM trip_feed)
+WHERE event <> 'void' AND ended_at IS NULL AND started_at < now - INTERVAL 60 MINUTE
+"""

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import cleaning, feed, fleet, quality, reports, stations, usage
+from velostat.operators import cleaning, feed, fleet, quality, refresh, reports, stations, usage
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
@@ -429,6 +429,21 @@ def stream_rides_by_day_user(spark: SparkSession, data_dir: str, folder: str | N
     return feed_streams.read_rides_by_day(spark, f"{run}/changes")
 
 
+def stream_overdue_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep a live list of bikes that were taken out and not brought back within an hour."""
+    run = folder or new_run_dir(spark, "stream_overdue_rides")
+    feed_streams.start_overdue(_feed_as_stream(spark, data_dir), run, f"{run}/checkpoint").awaitTermination()
+    return feed_streams.read_overdue(spark, run)
+
+
+def refresh_clean_trips(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the stored clean table up to date with the delivered files and the feed; make it first if need be."""
+    table = folder or new_run_dir(spark, "refresh_clean_trips")
+    refresh.start_clean_table(spark, table, _raw(spark, data_dir))
+    refresh.refresh_clean_table(spark, table, read_trip_lines(spark, data_dir), read_trip_feed(spark, data_dir))
+    return refresh.read_clean_table(spark, table)
+
+
 # Report export
 
 

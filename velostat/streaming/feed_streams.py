@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from velostat.functions.exprs import MAX_RIDE_SECONDS, duration_seconds
 from velostat.operators.feed import VOID, apply_latest, dedup_messages, latest_messages
 from velostat.schema import FEED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from velostat.session import complete_versions, next_version, path_exists
@@ -159,3 +160,39 @@ def read_rides_by_day(spark: SparkSession, log: str) -> DataFrame:
     """Current counts: each ride is in the group of its newest message, unless that is a void or lacks an end."""
     finished = latest_messages(read_log(spark, log)).where((F.col("event") != VOID) & F.col("ended_at").isNotNull())
     return finished.groupBy(F.to_date("started_at").alias("ride_date"), "member_casual").agg(F.count("*").alias("rides"))
+
+
+# Bikes that were taken out and not brought back in time
+
+
+def start_overdue(stream: DataFrame, folder: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep each ride's newest message, and the newest arrival of any message, which is the list's clock."""
+    spark = stream.sparkSession
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        log = (complete_versions(spark, f"{folder}/log") or [f"{folder}/log/version-00000000"])[-1]
+        _append_new(spark, latest_messages(batch), log, ["ride_id", "msg_id", "received_at"])
+        # A batch that runs again adds the same time again, which changes nothing.
+        batch.agg(F.max("received_at").alias("now")).write.mode("append").parquet(f"{folder}/clock")
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_overdue(spark: SparkSession, folder: str, most_minutes: int = MAX_RIDE_SECONDS // 60) -> DataFrame:
+    """Rides under way for more than most_minutes when the newest message arrived.
+
+    A ride leaves the list once its end or a void arrives, however late.
+    """
+    clock = _stored(spark, f"{folder}/clock", T.StructType().add("now", T.TimestampNTZType()))
+    now = None if clock is None else clock.agg(F.max("now")).first()[0]
+    out = duration_seconds("started_at", "now")
+    newest = latest_messages(read_log(spark, f"{folder}/log")).withColumn("now", F.lit(now).cast("timestamp_ntz"))
+    return newest.where((F.col("event") != VOID) & F.col("ended_at").isNull() & (out > 60 * most_minutes)).select(
+        "ride_id",
+        "rideable_type",
+        "started_at",
+        "start_station_id",
+        "member_casual",
+        F.floor(out / 60).cast("long").alias("minutes_out"),
+    )
