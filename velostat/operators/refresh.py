@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velostat.operators.cleaning import clean
 from velostat.operators.feed import VOID, latest_messages
+from velostat.plans.io import write_and_read
 from velostat.schema import CLEAN_SCHEMA, FEED_SCHEMA, TRIP_COLUMNS
-from velostat.session import list_dirs, path_exists
+from velostat.session import list_dirs, new_run_dir, path_exists
 from velostat.sources.trip_files import parse_trip_lines, valid_rows
 
 _FILES = "file_name string"
@@ -60,7 +61,9 @@ def refresh_clean_table(spark: SparkSession, folder: str, lines: DataFrame, feed
     newer = messages.join(known, ["ride_id", "msg_id", "received_at"], "left_anti")
     if new_lines.isEmpty() and newer.isEmpty():
         return
-    delivered = clean(valid_rows(parse_trip_lines(new_lines)).select(*TRIP_COLUMNS))
+    # Stored first: the cleaning's filters would otherwise take each line apart again for every field they test.
+    parsed = write_and_read(spark, parse_trip_lines(new_lines), new_run_dir(spark, "delivered_lines"))
+    delivered = clean(valid_rows(parsed).select(*TRIP_COLUMNS))
     rows = (
         read_clean_table(spark, folder)
         .join(newer.select("ride_id"), "ride_id", "left_anti")
