@@ -81,8 +81,8 @@ def text_counts(text: Column) -> Column:
 RULES: dict[str, Rule] = {
     # More than one symbol for every ten words: tables, menus and code rather than prose.
     "symbols": lambda t: symbols(t) * 10 > F.size(words_of(t)),
-    # More than 30 % of the lines equal an earlier line.
-    "duplicate_lines": lambda t: duplicate_lines(t) * 10 > F.size(F.split(t, "\n")) * 3,
+    # More than half of the lines equal an earlier line. A lower share would hit texts of three lines.
+    "duplicate_lines": lambda t: duplicate_lines(t) * 2 > F.size(F.split(t, "\n")),
     # Words of 2 letters and less, or of more than 15, on average.
     "word_length": lambda t: let(
         words_of(t),
