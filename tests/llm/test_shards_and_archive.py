@@ -72,17 +72,21 @@ def test_every_document_is_packed_and_can_be_put_together_again(spark):
         pieces = sorted((r for r in found if r.doc_id == doc_id), key=lambda r: r.piece)
         if doc_id == 3:
             pieces = pieces[::2]
-        ids = [x for r in pieces for x in r.ids]
+        ids = [int(x) for r in pieces for x in np.frombuffer(r.ids, "<u2")]
         assert ids == encode(text or "") + [2]
         assert all(r.length == 64 for r in pieces[1:])
-        assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pieces)
+        assert all(r.ids_crc32 == zlib.crc32(np.frombuffer(r.ids, "<u2").astype("<u4").tobytes()) for r in pieces)
     in_sequence = {}
     for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == in_sequence.get(r.sequence_id, 0)
         in_sequence[r.sequence_id] = r.offset + r.length
     assert max(in_sequence.values()) <= 64
     assert len(in_sequence) <= sum(r.length for r in found) / 64 * 1.05 + 1
-    assert packing.sequences(packed, "doc_id").count() == len(in_sequence)
+    whole = {(r.sequence_id, r.offset): [int(x) for x in np.frombuffer(r.ids, "<u2")] for r in found}
+    for r in packing.sequences(packed, "doc_id").collect():
+        assert r.ids == [x for place in sorted(whole) if place[0] == r.sequence_id for x in whole[place]]
+        assert sum(r.lengths) == len(r.ids) == in_sequence.pop(r.sequence_id) and len(r.doc_ids) == len(r.lengths)
+    assert not in_sequence
 
 
 @pytest.mark.parametrize("seed", range(5))

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -138,8 +138,8 @@ def _places(plan: Plan, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table[:, 0], table[:, 1], table[:, 2]
 
 
-PIECE = "piece int, start bigint, length bigint, ids array<int>, ids_crc32 bigint, part int, part_rank bigint"
-_PIECE_ARROW = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.int32(), pa.int64()]
+PIECE = "piece int, start bigint, length bigint, ids binary, ids_crc32 bigint, part int, part_rank bigint"
+_PIECE_ARROW = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
 
 
 def _cutter(vocabulary, end_id: int, size: int, text: str, names: list[str], flush_ids: int = 1 << 20):
@@ -152,9 +152,8 @@ def _cutter(vocabulary, end_id: int, size: int, text: str, names: list[str], flu
 
             def out() -> pa.RecordBatch:
                 piece, start, length, crc, rank = (np.array(c, np.int64) for c in zip(*rows))
-                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
-                columns = [piece, start, length, lists, crc, np.full(len(rows), part), rank]
+                packed = pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary())
+                columns = [piece, start, length, packed, crc, np.full(len(rows), part), rank]
                 made = [c if isinstance(c, pa.Array) else pa.array(c).cast(t) for c, t in zip(columns, _PIECE_ARROW)]
                 kept = others.take(pa.array(owners))
                 for x in (owners, rows, ids):
@@ -192,9 +191,10 @@ def pack_documents(
     every row of df gives a piece. Only documents longer than size are cut: into
     pieces of size tokens, of which the first may be shorter. Columns: keys as
     in df (they can't have the names that follow), piece (from 0), start (tokens
-    of the document before the piece), length, ids, ids_crc32 (of the ids as
-    little-endian unsigned 32-bit numbers), sequence_id and offset, the piece's
-    place. The pieces of a sequence follow each other without a gap, from 0.
+    of the document before the piece), length, ids (16 bits each, little-endian;
+    see token_ids), ids_crc32 (of the ids as little-endian unsigned 32-bit
+    numbers), sequence_id and offset, the piece's place. The pieces of a sequence
+    follow each other without a gap, from 0.
     """
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -226,6 +226,15 @@ def pack_documents(
     )
 
 
+def token_ids(packed: Column) -> Column:
+    """An array of the ids that a piece or a sequence holds."""
+
+    def unpack(values: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(v.as_buffer(), "<u2").astype(np.int32) for v in values], pa.list_(pa.int32()))
+
+    return F.arrow_udf(unpack, "array<int>")(packed)
+
+
 def sequences(packed: DataFrame, key: str) -> DataFrame:
     """The packed sequences: sequence_id, ids, and the key and length of each piece in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", F.col(key).alias("key"), "length", "ids")))
@@ -234,7 +243,7 @@ def sequences(packed: DataFrame, key: str) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.flatten(F.transform("parts", lambda x: x["ids"])).alias("ids"),
+            token_ids(F.aggregate("parts", F.lit(b""), lambda acc, x: F.concat(acc, x["ids"]))).alias("ids"),
             F.transform("parts", lambda x: x["key"]).alias(f"{key}s"),
             F.transform("parts", lambda x: x["length"]).alias("lengths"),
         )
