@@ -29,6 +29,30 @@ def test_copies_share_a_class(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_classes_of_texts_edited_by_different_amounts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20_000)  # several blocks in a bucket
+    rng = random.Random(8)
+    base = _text(rng, 150)
+    others = [_text(rng, 150) for _ in range(3)]
+    texts = []
+    for i in range(200):
+        start, words = rng.randrange(150), rng.randrange(90)
+        texts.append([rng.choice(others)[k] if 0 <= k - start < words else w for k, w in enumerate(base)])
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(df).collect()}
+
+    sets = near_duplicates.Weights(*near_duplicates.word_weights(df, "text"))
+    sets = [sets.of(" ".join(t)) for t in texts]
+    expected = list(range(200))
+    for i in range(200):
+        for j in range(i):
+            if expected[i] != expected[j] and near_duplicates.weighted_jaccard(sets[i], sets[j]) >= 0.8:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    assert 10 < len(set(expected)) < 190
+    assert found == dict(enumerate(expected))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a int, b int")).collect())

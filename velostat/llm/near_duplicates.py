@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +34,7 @@ BANDS, ROWS = 12, 5  # texts of similarity 0.8 agree in a band with probability
 # Words in fewer documents than this share weigh alike, so the table of words has at most
 # the mean number of a text's distinct words times 1,000 rows, whatever the corpus.
 COMMON = 1e-3
+BLOCK = 1 << 19  # characters of text that are compared with as many others at a time
 
 
 def _word_counter(text: str):
@@ -129,41 +132,19 @@ class Sampler:
         return drawn
 
 
-def _sketch(drawn: np.ndarray) -> np.ndarray:
-    """Four bits of each draw, 16 draws to a number."""
-    bits = np.zeros(-(-len(drawn) // 16) * 16, np.uint64)
-    bits[: len(drawn)] = (drawn * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(60)
-    return (bits.reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-
-
-def _may_be_similar(a: str, b: str, least: float) -> Column:
-    """Whether two sketches differ in few enough draws for a similarity of least.
-
-    Of pairs just that similar, about one in 100 differs more; of more similar ones, hardly any.
-    """
-    differing = F.lit(0)
-    for i in range(-(-BANDS * ROWS // 16)):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        for step in (1, 2):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, step))
-        differing += F.bit_count(x.bitwiseAND(0x1111111111111111))
-    return differing <= BANDS * ROWS * (1 - least + 0.12) * 15 / 16
-
-
 def _signer(weights, text: str, names: list[str]):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, sampler = Weights(*weights.value), Sampler(BANDS * ROWS)
         number = np.arange(BANDS, dtype=np.uint64)[:, None]  # part of each band, so that bands never mix
         for batch in batches:
-            bands, sketches = [], []
+            bands = []
             for value in batch.column(text):
                 shingles, own = sets.of(value.as_py())
                 drawn = sampler.draw(shingles, own) if len(shingles) else np.empty(0, np.uint64)
-                sketches.append(_sketch(drawn).view(np.int64))
                 rows = np.append(drawn.reshape(-1, ROWS), number[: len(drawn) // ROWS], 1)
                 bands.append(shingle_hashes(rows.ravel(), ROWS + 1)[:: ROWS + 1].view(np.int64))
-            lists = [pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches)]
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns([text]).columns, *lists], names=names)
+            bands = pa.array(bands, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns([text]).columns, bands], names=names)
 
     return sign
 
@@ -201,6 +182,81 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataF
     return joined.select("a", "b", similarity("a_text", "b_text").alias("similarity")).where(F.col("similarity") >= least).select("a", "b")
 
 
+def _joining_pairs(sets: list[tuple[np.ndarray, np.ndarray]], groups: list, least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets that join the groups, as few as join all that similar sets can join.
+
+    A product of matrices bounds the similarity of every two sets from above,
+    as the smaller of two weights is at most the root of their product. Pairs
+    that the bound leaves are compared exactly.
+    """
+    _, column, counts = np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True, return_counts=True)
+    weights = np.concatenate([w for _, w in sets])
+    row = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
+    order = np.argsort(column, kind="stable")
+    order = order[counts[column[order]] > 1]
+    column, row, roots = (np.cumsum(counts > 1) - 1)[column[order]], row[order], np.sqrt(weights[order])
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((counts > 1).sum()), 4096):
+        at = slice(*np.searchsorted(column, (first, first + 4096)))
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[at], column[at] - first] = roots[at]
+        both += part @ part.T
+    totals = np.array([w.sum() for _, w in sets])
+    group = np.unique(groups, return_inverse=True)[1]
+    # The margin covers the rounding of single-precision sums.
+    close = both >= (least - 1e-3) * (totals[:, None] + totals - both)
+    for i, j in np.argwhere(np.triu(close & (group[:, None] != group))):
+        if group[i] != group[j] and weighted_jaccard(sets[i], sets[j]) >= least:
+            group[group == group[j]] = group[i]
+            yield i, j
+
+
+def _joining_links(blocks: DataFrame, weights, least: float) -> DataFrame:
+    """Links (a, b) between texts of different components, found within each pair of blocks.
+
+    blocks holds the columns band, i, j, component, digest and text. A task reads
+    one pair of blocks at a time.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = Weights(*weights.value)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, block in groupby(rows, itemgetter(0, 1, 2)):
+            components, digests, own = zip(*((row[3], row[4], sets.of(row[5])) for row in block))
+            if len(set(components)) > 1:
+                found = [(digests[i], digests[j]) for i, j in _joining_pairs(own, components, least)]
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+    keys = ["band", "i", "j"]
+    dealt = blocks.select(*keys, "component", "digest", "text").repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(compare, "a binary, b binary")
+
+
+def _pairs_of_blocks(placed: DataFrame) -> DataFrame:
+    """The texts of each bucket in every pair of blocks that can hold a link not yet looked for.
+
+    placed holds the columns band, first, digest, component and size. The first
+    text of a bucket has been compared with all others. Texts outside its
+    component form blocks 0 to outer - 1, the texts in it the blocks from there
+    on, and pairs of two blocks of the latter kind are left out.
+    """
+    centres = placed.where("digest = first").select("band", F.col("component").alias("centre"))
+    rest = placed.where("digest != first").join(centres, "band").withColumn("outside", F.col("component") != F.col("centre"))
+    blocks = lambda outside: F.ceil(F.sum(F.when(F.col("outside") == outside, F.col("size")).otherwise(0)) / BLOCK)
+    buckets = rest.groupBy("band").agg(
+        blocks(True).alias("outer"),
+        blocks(False).alias("inner"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    )
+    rest = rest.join(buckets.where("least != most"), "band")
+    dealt = lambda blocks: F.pmod(F.xxhash64("digest"), F.col(blocks))
+    block = F.when(F.col("outside"), dealt("outer")).otherwise(F.col("outer") + dealt("inner"))
+    others = F.col("outer") + F.when(F.col("outside"), F.col("inner")).otherwise(0)
+    rest = rest.select("band", "digest", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    return rest.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "component", "digest")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """key and class_id, the smallest key of the texts nearly equal to the row's, for every row of df.
 
@@ -212,23 +268,22 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     In each bucket of a band, every text is first compared with one of them, so
     a large group of copies takes as many comparisons as it has texts. Only
     texts that this leaves outside the group are then held against all others of
-    the bucket, by a sketch of their samples first and then exactly.
+    the bucket, in blocks of bounded size.
     """
     spark = df.sparkSession
     store = lambda table, name: write_and_read(spark, table, new_run_dir(spark, name))
     texts = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))))
+    size = (F.coalesce(F.length("text"), F.lit(0)) + 1024).cast("long")  # a block has few texts, short ones too
     weights = spark.sparkContext.broadcast(word_weights(texts, "text"))
 
-    signatures = StructType.fromDDL("digest binary, bands array<bigint>, sketch array<bigint>")
+    signatures = StructType.fromDDL("digest binary, size bigint, bands array<bigint>")
     schema = StructType([texts.schema["key"], *signatures])
-    signed = texts.select("key", "digest", "text").mapInArrow(_signer(weights, "text", schema.names), schema)
+    signed = texts.select("key", "digest", size.alias("size"), "text").mapInArrow(_signer(weights, "text", schema.names), schema)
     signed = store(signed, "near_signatures")
     # Equal texts have equal bands, so one of them stands for all.
-    nodes = signed.groupBy("digest").agg(
-        F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min("key").alias("key")
-    )
-    members = nodes.select("*", F.explode("bands").alias("band"))
+    nodes = signed.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("size").alias("size"), F.min("key").alias("key"))
+    members = nodes.select("digest", "size", "key", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("digest").alias("first"), F.count("*").alias("texts")).where("texts > 1")
     members = store(members.join(shared.select("band", "first"), "band"), "near_buckets")
     wanted = members.select("digest", "key").distinct()
@@ -240,22 +295,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     found = connected_components(links)
 
     placed = members.join(found, members["digest"] == found["node"], "left").select(
-        "band", "bands", "sketch", "digest", F.coalesce("component", "digest").alias("component"), "first"
+        "band", "first", "digest", F.coalesce("component", "digest").alias("component"), "size"
     )
-    centres = placed.where("digest = first").select("band", F.col("component").alias("centre"))
-    placed = placed.join(centres, "band").withColumn("outside", F.col("component") != F.col("centre"))
-    placed = store(placed.drop("centre", "first"), "near_placed")
-    outside = placed.where("outside").toDF(*(f"own_{c}" for c in placed.columns))
-    more = outside.join(
-        placed,
-        (F.col("own_band") == F.col("band"))
-        & (F.col("own_component") != F.col("component"))
-        & (~F.col("outside") | (F.col("own_digest") < F.col("digest")))
-        & _may_be_similar("own_sketch", "sketch", least)
-        # A pair that shares several bands is compared in one of them.
-        & (F.array_min(F.array_intersect("own_bands", "bands")) == F.col("band")),
-    ).select(F.col("own_digest").alias("a"), F.col("digest").alias("b"))
-    links = links.unionByName(_similar(more, candidates, weights, least))
+    blocks = _pairs_of_blocks(store(placed, "near_placed")).join(candidates, "digest")
+    links = links.unionByName(store(_joining_links(blocks, weights, least), "near_joining_links"))
     found = connected_components(links)
 
     rows = signed.select("key", "digest").join(found, signed["digest"] == found["node"], "left")
