@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import cleaning, feed, fleet, quality, refresh, reports, stations, usage
+from velostat.operators import campaign, cleaning, feed, fleet, quality, refresh, reports, stations, usage
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
@@ -376,6 +376,16 @@ def station_dock_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.station_dock_demand(_clean(spark, data_dir), read_station_registry(spark, data_dir))
 
 
+def campaign_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 stations where a membership campaign reaches the most casual rides."""
+    return campaign.campaign_stations(_clean(spark, data_dir), read_station_registry(spark, data_dir))
+
+
+def score_member_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a member rode, for each later ride, by how members rode before."""
+    return campaign.score_member_likeness(_clean(spark, data_dir))
+
+
 def preview_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the message feed would change in the trips, ride by ride."""
     return feed.preview_changes(_raw(spark, data_dir), read_trip_feed(spark, data_dir))
