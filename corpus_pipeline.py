@@ -10,12 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.llm import decontamination, language_net, near_duplicates, packing, secret_scan
+from velostat.llm.exprs import free_name
 from velostat.llm.tokens import read_vocabulary
 from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 from velostat.sources.tables import table_path
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """docs with a number for each row, and that column's name.
+
+    A doc_id may be NULL or repeated, so decisions on rows are joined back by
+    number. The table is stored, as numbers could change if it were read anew.
+    """
+    row = free_name(docs, "row_number")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    return write_and_read(spark, numbered, new_run_dir(spark, "corpus_rows")), row
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without any letter."""
     net = language_net.train_on(docs, "text", "lang")
@@ -24,24 +36,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
-    repeats = classes.where("doc_id != class_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest doc_id, NULL being the largest."""
+    rows, row = _numbered(spark, docs)
+    classes = near_duplicates.near_duplicates(rows, row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row"))
+    kept = classes.join(rows.select(row, "doc_id"), row).groupBy("class_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = decontamination.find_contaminated(docs, benchmark).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows, row = _numbered(spark, docs)
+    leaks = decontamination.find_contaminated(rows, benchmark, row).select(row)
+    return rows.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each credential in its text."""
-    found = secret_scan.scan_secrets(docs.select("doc_id", "source", "text")).select("doc_id", "findings")
-    found = found.where(F.size("findings") > 0).groupBy("doc_id").agg(F.first("findings").alias("findings"))
-    masked = docs.join(found, "doc_id", "left").withColumn(
+    rows, row = _numbered(spark, docs)
+    found = secret_scan.scan_secrets(rows.select(row, "doc_id", "source", "text")).select(row, "findings")
+    masked = rows.join(found.where(F.size("findings") > 0), row, "left").withColumn(
         "text", secret_scan.without_secrets(F.col("text"), F.col("findings"))
     )
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

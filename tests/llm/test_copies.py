@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from velostat.llm import decontamination, near_duplicates
 from velostat.operators.components import connected_components
@@ -110,3 +112,39 @@ def test_the_pipeline_keeps_clean_documents(spark, root):
     packed = corpus_pipeline.run(spark, f"{root}/sf0.001")
     kept = {i for r in packed.select("doc_ids").collect() for i in r.doc_ids}
     assert kept <= {r.doc_id for r in docs.collect()} and len(kept) > 0.8 * docs.count()
+
+
+@pytest.fixture
+def documents(spark):
+    schema = "doc_id long, source string, text string, n_chars long"
+    return lambda rows: spark.createDataFrame([(i, "s", t, len(t)) for i, t in rows], schema)
+
+
+def test_one_of_each_group_stays_with_repeated_and_null_ids(spark, documents):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(_text(rng, 60)) for _ in range(4))
+    docs = documents([(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (1, d), (3, d), (0, c)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, None), (c, 0), (d, 1)])
+
+
+def test_leaks_go_and_clean_texts_stay_with_repeated_and_null_ids(spark, documents, tmp_path):
+    rng = random.Random(6)
+    item, clean = " ".join(_text(rng, 40)), " ".join(_text(rng, 60))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents([(1, item), (1, clean), (None, item), (None, clean), (2, item), (2, item)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted((r.text, r.doc_id or 0) for r in kept.collect()) == [(clean, 0), (clean, 1)]
+
+
+def test_secrets_are_masked_in_their_own_row_with_repeated_and_null_ids(spark, documents):
+    secret = "password=" + "abcdefgh12"  # made up for this test
+    clean = "nothing to hide in this text"
+    docs = documents([(1, secret), (1, clean), (1, f"my {secret}"), (None, secret), (None, clean)])
+    found = corpus_pipeline.mask_secrets(spark, docs, "").collect()
+    masked = "[secret]"
+    expected = [(1, masked), (1, clean), (1, f"my {masked}"), (None, masked), (None, clean)]
+    without_name = lambda t: t.replace("password=", "")
+    assert sorted((str(r.doc_id), without_name(r.text)) for r in found) == sorted((str(i), t) for i, t in expected)
+    assert all(r.n_chars == len(r.text) for r in found)
