@@ -104,25 +104,33 @@ def test_token_counts_of_odd_texts(spark):
     assert counts[:2] == [0, 0] and all(c > 0 for c in counts[2:])
 
 
+@pytest.mark.parametrize("given", [{}, {"order": 2}])
 @pytest.mark.parametrize("frequent", [1e-6, 0.02, 2.0])
-def test_scores_equal_plain_counting(spark, monkeypatch, frequent):
+def test_scores_equal_plain_counting(spark, monkeypatch, frequent, given):
     monkeypatch.setattr(ngram_scores, "FREQUENT", frequent)  # few or all n-grams go through the join
-    texts = ["the cat sat", "the cat ran", "the cat sat", "a dog", None, ""]
+    texts = ["the cat sat", "the cat ran", "the cat sat", "a dog", "a cat sat", None, ""]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
-    encode = encoder(read_vocabulary()).encode_ordinary
-    padded = [[-1, *encode(t or "")] for t in texts]
-    pairs, held = Counter(), Counter()
-    for t in padded:
-        pairs.update(zip(t, t[1:]))
-        held.update(set(zip(t, t[1:])))
-    after, single = Counter(), Counter()
-    for (a, b), n in pairs.items():
-        after[a] += n
-        single[b] += n
-    score = lambda p: pairs[p] / after[p[0]] if held[p] > 1 else 0.4 * single[p[1]] / single.total()
-    for row in ngram_scores.score_documents(df, read_vocabulary()).collect():
-        t = padded[row.doc_id]
-        assert row.tokens == len(t) - 1
-        assert row.log_score == pytest.approx(sum(math.log(score(p)) for p in zip(t, t[1:])))
+    encode, order = encoder(read_vocabulary()).encode_ordinary, given.get("order", 3)
+    tokens = [encode(t or "") for t in texts]
+
+    def grams(t: list[int], size: int) -> list[tuple[int, ...]]:
+        padded = [-1] * (size - 1) + t
+        return [tuple(padded[i : i + size]) for i in range(len(t))]
+
+    counts, held, after = Counter(), Counter(), Counter()
+    for t in tokens:
+        for size in range(1, order + 1):
+            counts.update(grams(t, size))
+            held.update(set(grams(t, size)))
+            after.update(g[:-1] for g in grams(t, size))
+
+    def score(gram: tuple[int, ...]) -> float:
+        known = len(gram) == 1 or held[gram] > 1
+        return counts[gram] / after[gram[:-1]] if known else 0.4 * score(gram[1:])
+
+    for row in ngram_scores.score_documents(df, read_vocabulary(), **given).collect():
+        t = tokens[row.doc_id]
+        assert row.tokens == len(t)
+        assert row.log_score == pytest.approx(sum(math.log(score(g)) for g in grams(t, order)))
         assert (row.mean_score is None) == (row.tokens == 0)
-    assert ngram_scores.score_documents(df.limit(0), read_vocabulary()).count() == 0
+    assert ngram_scores.score_documents(df.limit(0), read_vocabulary(), **given).count() == 0

@@ -7,8 +7,8 @@ at a fixed discount. Counts cover all documents.
 N-gram counts are summed in each task, then in tables partitioned by n-gram,
 which joins turn into a table of scores. Documents explode into n-grams, join it
 and sum up. N-grams that make up a millionth of the corpus or more, at most a
-million by that, are looked up where the documents are read. So no key of the
-join is hot, and few rows are left to it.
+million by that, are looked up where the documents are read, so no key of the
+join is hot.
 """
 
 from __future__ import annotations
@@ -128,7 +128,7 @@ def score_table(texts: DataFrame, vocabulary, order: int) -> DataFrame:
 
 
 def score_documents(
-    df: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text", order: int = 2
+    df: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text", order: int = 3
 ) -> DataFrame:
     """key, tokens, log_score (the sum over all tokens, by natural logarithm) and mean_score of every row of df.
 
