@@ -31,6 +31,11 @@ def test_copies_share_a_class(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_few_pairs_at_the_threshold_share_no_band():
+    missed = (1 - 0.8**near_duplicates.ROWS) ** near_duplicates.BANDS
+    assert missed < 0.005
+
+
 def test_classes_of_texts_edited_by_different_amounts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 20_000)  # several blocks in a bucket
     rng = random.Random(8)
