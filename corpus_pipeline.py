@@ -31,6 +31,8 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without any letter."""
     net = language_net.train_on(docs, "text", "lang")
+    if net is None:  # no document says its language, so there is nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     predicted = language_net.predict_language(docs, net)
     return predicted.where(F.col("lang_pred") != language_net.UNKNOWN).select(*docs.columns)
 

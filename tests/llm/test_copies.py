@@ -125,6 +125,13 @@ def documents(spark):
     return lambda rows: spark.createDataFrame([(i, "s", t, len(t)) for i, t in rows], schema)
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "a clean text", None), (2, "日本語", None), (3, "12 + 3", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_one_of_each_group_stays_with_repeated_and_null_ids(spark, documents):
     rng = random.Random(5)
     a, b, c, d = (" ".join(_text(rng, 60)) for _ in range(4))
