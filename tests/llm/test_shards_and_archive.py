@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from velostat.llm import packing, shards, warc_bundles
-from velostat.llm.tokens import encoder, read_vocabulary
+from velostat.llm.tokens import read_vocabulary
 from velostat.session import new_run_dir
 
 
@@ -62,12 +64,13 @@ def test_archive_round_trip(spark):
 
 def test_every_document_is_packed_and_can_be_put_together_again(spark):
     words = "one two three four five six seven eight nine ten".split()
-    texts = [" ".join(words[i % 10 :] * (i % 23)) for i in range(300)] + ["", None, "a b" * 2000, "<|endoftext|>"]
+    texts = [" ".join(words[i % 10 :] * (i % 23)) for i in range(300)] + ["", None, "a b" * 2000, "<|endoftext|>", "a <|endoftext|> b"]
     rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3])]
     vocabulary = read_vocabulary()
     packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id int, text string"), ["doc_id"], vocabulary, size=64)
     found = packed.collect()
-    encode = encoder(vocabulary).encode_ordinary
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     for doc_id, text in enumerate(texts):
         pieces = sorted((r for r in found if r.doc_id == doc_id), key=lambda r: r.piece)
         if doc_id == 3:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velostat.llm import language_net, ngram_scores, quality_cascade, secret_scan, token_counts
-from velostat.llm.tokens import encoder, read_vocabulary
+from velostat.llm.tokens import END_OF_TEXT, encoder, read_vocabulary
 
 ODD = [None, "", " ", "\n\n", "a", "ß𝒳 é", "1234 5678", "a b c a b c a b", "x\ny\nx\n \nx", "#$% | <b>", "w " * 3000]
 
@@ -83,6 +83,14 @@ def test_tokens_equal_those_of_the_tokenizers_library():
         assert own.encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_the_end_marker_is_one_token_as_in_the_tokenizers_library():
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    own = encoder(read_vocabulary())
+    assert own.encode(END_OF_TEXT, allowed_special={END_OF_TEXT}) == [50256]
+    for text in [*filter(None, ODD), "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n\n b", "<|endoftext|", "x<|endoftext|>"]:
+        assert own.encode(text, allowed_special={END_OF_TEXT}) == other.encode(text, add_special_tokens=False).ids
+
+
 def test_piece_counts_equal_a_search_over_all_cuts():
     scores = {b"a": -3.0, b"b": -3.5, b"ab": -4.0, b"aba": -5.0, b"ba": -9.0, b"bab": -4.5}
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velostat.llm.tokens import encoder
+from velostat.llm.tokens import END_OF_TEXT, encoder
 from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 
@@ -161,7 +161,7 @@ def _cutter(vocabulary, end_id: int, size: int, text: str, names: list[str], flu
                 return pa.RecordBatch.from_arrays([*kept.columns, *made], names=names)
 
             for i in range(batch.num_rows):
-                found = encode(texts[i].as_py() or "", allowed_special=set(), disallowed_special=())
+                found = encode(texts[i].as_py() or "", allowed_special={END_OF_TEXT}, disallowed_special=())
                 tokens = np.append(found, end_id).astype("<u4")
                 start, length = 0, (len(tokens) - 1) % size + 1
                 piece = 0
@@ -187,9 +187,10 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize, cut and pack every text; one row per piece.
 
-    A document is its text's tokens and end_id; a NULL text counts as empty, so
-    every row of df gives a piece. Only documents longer than size are cut: into
-    pieces of size tokens, of which the first may be shorter. Columns: keys as
+    A document is its text's tokens, in which "<|endoftext|>" is a single one,
+    and end_id; a NULL text counts as empty, so every row of df gives a piece.
+    Only documents longer than size are cut: into pieces of size tokens, of
+    which the first may be shorter. Columns: keys as
     in df (they can't have the names that follow), piece (from 0), start (tokens
     of the document before the piece), length, ids (16 bits each, little-endian;
     see token_ids), ids_crc32 (of the ids as little-endian unsigned 32-bit

@@ -10,6 +10,7 @@ import tiktoken
 # How the vocabulary's makers split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"  # has the id that follows those of the vocabulary file
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -19,6 +20,6 @@ def read_vocabulary(folder: str | None = None) -> bytes:
 
 
 def encoder(vocabulary: bytes) -> tiktoken.Encoding:
-    """Strings that look like special tokens are ordinary text to it."""
+    """END_OF_TEXT is a single token to it where a call allows that, and ordinary text elsewhere."""
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
