@@ -61,6 +61,13 @@ def test_quality_counts_and_order_of_rules(spark):
     assert quality_cascade.judge_quality(df.limit(0)).count() == 0
 
 
+def test_blank_lines_do_not_hide_repeated_ones(spark):
+    texts = ["same\n\nsame\n\nsame", "same\n\nsame\n\nother", "one\n\n\ntwo", "\n\n", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    rejected = df.where(quality_cascade.RULES["duplicate_lines"](F.col("text")))
+    assert [r.id for r in rejected.collect()] == [0]
+
+
 def test_language_of_unseen_texts(spark, root):
     docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     unseen = F.col("doc_id") % 4 == 0

@@ -52,10 +52,14 @@ def repeated_words(words: Column) -> Column:
     return let(words, lambda w: F.when(F.size(w) < 3, 0).otherwise(counted(w))).cast("long")
 
 
+def worded_lines(text: Column) -> Column:
+    """The lines that have a word."""
+    return F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{BLANKS}]"))
+
+
 def duplicate_lines(text: Column) -> Column:
     """Lines that have a word and equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{BLANKS}]"))
-    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+    return let(worded_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
 def symbols(text: Column) -> Column:
@@ -81,8 +85,8 @@ def text_counts(text: Column) -> Column:
 RULES: dict[str, Rule] = {
     # More than one symbol for every ten words: tables, menus and code rather than prose.
     "symbols": lambda t: symbols(t) * 10 > F.size(words_of(t)),
-    # More than half of the lines equal an earlier line. A lower share would hit texts of three lines.
-    "duplicate_lines": lambda t: duplicate_lines(t) * 2 > F.size(F.split(t, "\n")),
+    # More than half of the lines with a word equal an earlier line. A lower share would hit texts of three lines.
+    "duplicate_lines": lambda t: let(worded_lines(t), lambda x: F.size(F.array_distinct(x)) * 2 < F.size(x)),
     # Words of 2 letters and less, or of more than 15, on average.
     "word_length": lambda t: let(
         words_of(t),
