@@ -42,6 +42,14 @@ def test_shards_change_with_the_seed_and_take_an_empty_table(spark):
     assert shards.write_shards(df.limit(0), new_run_dir(spark, "t"), ["doc_id"], F.lit(1)).count() == 0
 
 
+def test_rows_of_one_key_are_spread_over_all_shards(spark):
+    df = spark.range(600).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.col("id").alias("row_number"))
+    out = shards.write_shards(df, new_run_dir(spark, "t"), ["doc_id"], F.lit(10), shards=8, bucket_bytes=100)
+    assert sorted(r[0] for r in out.select("record.row_number").collect()) == list(range(600))
+    without_id = {r.shard: r["count"] for r in out.where("record.doc_id IS NULL").groupBy("shard").count().collect()}
+    assert len(without_id) == 8 and max(without_id.values()) < 50
+
+
 def test_archive_round_trip(spark):
     copy = "<p>" + "é" * 80
     rows = [(5, "http://a", copy), (2, None, copy), (9, "http://b\r\nX: y", copy), (3, "u", "short"), (4, "u", "short")]

@@ -1,8 +1,8 @@
 """Shuffling a table into shards of equal row counts, for training in random order.
 
 A two-pass external shuffle. The first pass sends every record to one of many
-buckets by a seeded hash of its key; there are as many buckets as it takes for
-each to fit in a task's memory. The second pass shuffles each bucket in memory
+buckets by a seeded hash of its key, and of its row number where keys repeat;
+there are as many buckets as it takes for each to fit in a task's memory. The second pass shuffles each bucket in memory
 (``shuffle`` is a Fisher-Yates shuffle) and writes it. The buckets in order are
 then one random permutation of the table, which is cut into shards.
 """
@@ -14,6 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostat.llm.exprs import free_name
+from velostat.plans.io import write_and_read
+from velostat.session import new_run_dir
+
 
 def _bucket(keys: list[str], seed: int, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(buckets)).cast("int")
@@ -46,12 +50,20 @@ def write_shards(
     any column names will do). Row counts of shards differ by one at most.
 
     keys name the columns that tell rows apart; size is a row's bytes. Rows
-    with equal keys (NULLs are equal here) are all kept and share a bucket. An
-    empty df gives an empty table. The same df and seed give the same buckets;
-    rows of equal keys may swap places.
+    with equal keys (NULLs are equal here) are all kept. If there are any, the
+    rows are first stored with a number each, which spreads them over all
+    buckets however many share a key. An empty df gives an empty table. The
+    same rows and seed give the same order if no keys are equal; otherwise it
+    also depends on how df is split into partitions.
     """
-    spark = df.sparkSession
-    rows, total = df.agg(F.count("*"), F.sum(size)).first()
+    spark, columns = df.sparkSession, df.columns
+    by_key = df.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("n"), F.sum(size).alias("bytes"))
+    rows, total, most = by_key.agg(F.coalesce(F.sum("n"), F.lit(0)), F.sum("bytes"), F.max("n")).first()
+    if (most or 0) > 1:
+        row = free_name(df, "row_number")
+        # Stored, as the rows are read twice and numbers could change in between.
+        numbered = df.withColumn(row, F.monotonically_increasing_id())
+        df, keys = write_and_read(spark, numbered, new_run_dir(spark, "shard_rows")), [*keys, row]
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(parallel, math.ceil((total or 0) / bucket_bytes))
     bucket = _bucket(keys, seed, buckets)
@@ -64,7 +76,7 @@ def write_shards(
     )
     order = F.xxhash64(F.lit(seed + 1), *keys)
     scattered = df.select(
-        bucket.alias("bucket"), F.struct(order.alias("order"), F.struct(*df.columns).alias("record")).alias("row")
+        bucket.alias("bucket"), F.struct(order.alias("order"), F.struct(*columns).alias("record")).alias("row")
     ).repartition(buckets, "bucket")
     ordered = F.array_sort(
         "rows", lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0)
