@@ -7,6 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import rows_of, same_multiset
 from velostat.plans import jobs
@@ -152,3 +153,22 @@ def test_read_delivered_files(spark, tmp_path):
         ("202201-tripdata-0000.csv", 2, GOOD + "\r"),
         ("202201-tripdata-0000.csv", 3, "\r"),
     ]
+
+
+def test_delivered_files_are_read_in_blocks_with_line_numbers_of_the_whole_file(spark, tmp_path):
+    texts = {"a.csv": [f"{i}," + "x" * (i % 50) for i in range(2000)], "b.csv": ["", "é", "", "y" * 9000, "last"], "c.csv": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n" * (name == "a.csv"), encoding="utf-8")
+    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        found = trip_files.read_delivered_files(spark, str(tmp_path))
+        tasks = found.where("file_name = 'a.csv'").select(F.spark_partition_id()).distinct().count()
+        got = sorted(rows_of(found))
+        only_b = sorted(rows_of(found.where("file_name = 'b.csv'")))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    want = [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
+    assert got == want
+    assert only_b == [r for r in want if r[0] == "b.csv"]
+    assert tasks > 1

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -117,20 +117,28 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 def read_delivered_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read raw trip files as ``(file_name, line_no, line)`` rows.
 
-    Each file is read whole by one task and cut into numbered lines, the way
-    a compressed CSV file is read by one task; a line keeps a trailing
-    carriage return, which parsing removes.
+    Large files are read in blocks by many tasks, compressed ones by one task
+    each. A line's number is its place in its block after the lines of the
+    file's earlier blocks. A line keeps a trailing carriage return, which
+    parsing removes; a byte-order mark at the start of a file is not kept.
     """
-    raw = spark.read.text(paths, wholetext=True)
-    pieces = raw.select(
+    block = ["path", "block_start"]
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("_n"),
+        F.col("value").alias("line"),
+        # Without gaps within a block, as one task reads it from start to end.
+        F.monotonically_increasing_id().alias("row"),
     )
-    # A final newline leaves one empty piece after it, which is not a line.
-    return pieces.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == ""))).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
+        .select(*block, "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"))
     )
+    line_no = F.col("lines_before") + F.col("row") - F.col("first_row") + 1
+    return lines.join(F.broadcast(blocks), block).select("file_name", line_no.alias("line_no"), "line")
 
 
 def load_trip_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
