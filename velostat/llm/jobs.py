@@ -1,4 +1,4 @@
-"""The text operators applied to the tables of a data folder: documents, pages and benchmark.
+"""The text operators applied to the tables of a data folder: documents, labels, pages, benchmark and embeddings.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame over the whole table.
 Files and tables that a job writes lie in a new folder under the session's
@@ -7,11 +7,28 @@ shared folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostat.llm import decontamination, language_net, near_duplicates, ngram_scores, packing, quality_cascade, secret_scan, shards, token_counts, warc_bundles
+from velostat.llm import (
+    decontamination,
+    language_net,
+    manifest,
+    near_duplicates,
+    ngram_scores,
+    packing,
+    quality_cascade,
+    quality_classifier,
+    secret_scan,
+    shards,
+    token_counts,
+    vector_codes,
+    warc_bundles,
+)
 from velostat.llm.tokens import read_vocabulary
+from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 from velostat.sources.tables import table_path
 
@@ -118,3 +135,54 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id of the documents nearly equal to it."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes; what that loses per vector and per label."""
+    embeddings = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes, books = vector_codes.encode_vectors(embeddings)
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    # Stored, so that Spark knows its size and no label is too large to be joined.
+    totals = write_and_read(spark, totals, new_run_dir(spark, "label_errors"))
+    entries = ",".join(map(str, books.ravel().tolist()))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def check_documents(documents: DataFrame) -> DataFrame:
+    """Hold the texts that were received against the manifest of the documents sent.
+
+    documents has the columns of the documents table and received_text. A
+    document is verified if its received text leads to the manifest's root.
+    """
+    leaf = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    rows = documents.select("doc_id", "lang", leaf("text").alias("leaf"), leaf("received_text").alias("received"))
+    beside = F.array_join(F.transform("proof", lambda x: F.concat(x["before"], x["after"])), "")
+    return (
+        manifest.prove_rows(rows)
+        .withColumn("folded_root", manifest.folded(F.col("received"), F.col("proof")))
+        .select(
+            "doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            manifest.digest(beside).alias("proof_sha256"),
+            "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from the labels of four documents in five; the rest are held out."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    model = quality_classifier.train_quality(documents.join(labels, "doc_id"))
+    scored = quality_classifier.score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
