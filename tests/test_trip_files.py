@@ -50,7 +50,7 @@ def brute_force(lines):
         if text == "" or text == HEADER:
             continue
         raw = _split(text)
-        ok = len(raw) == 13 and text.count('"') % 2 == 0
+        ok = len(raw) == 13
         out = []
         if ok:
             for name, f in zip(TRIP_COLUMNS, raw):
@@ -132,6 +132,28 @@ def test_parse_edge_lines(spark):
     assert by_line[("f1.csv", 6)].ride_id is None, "an invalid line gives no typed values"
 
 
+def test_quotes_and_returns_inside_a_line(spark):
+    bare = "A1,classic_bike,2022-05-01 10:00:00,,,,,,41.9,-87.6,,,"
+    lines = {
+        bare + 'mem"ber': 'mem"ber',  # all commas lie outside the stretch that the quote opens
+        bare + '"a""b, c"': 'a"b, c',
+        bare + '"a" b': '"a" b',
+        bare + '"': '"',
+        bare.replace("A1", 'A"1') + "member": None,
+        bare.replace("10:00:00", "10:00:00\r") + "member": None,
+        bare.replace("41.9", "41.9\n") + "member": None,
+        "," * 200_000: None,
+        bare + '"' * 200_001: '"' * 99_999 + '""',
+    }
+    rows = [("f.csv", i, line) for i, line in enumerate(lines)]
+    parsed = trip_files.parse_trip_lines(_lines_frame(spark, rows)).select("line_no", "member_casual", "reason").collect()
+    found = {r.line_no: (r.member_casual, r.reason) for r in parsed}
+    for i, (line, want) in enumerate(list(lines.items())[:-1]):
+        assert found[i][0] == want and (found[i][1] is None) == (want is not None), line[:60]
+    assert found[4][1] == "unbalanced quotes" and found[5][1] == "bad timestamp in started_at"
+    assert found[len(lines) - 1][1] is None
+
+
 def test_rerun_loads_each_file_once(spark):
     rows = [("a.csv", 1, GOOD), ("a.csv", 2, GOOD), ("b.csv", 1, GOOD), ("c.csv", 1, "bad")]
     lines = _lines_frame(spark, rows)

@@ -82,15 +82,16 @@ def test_distance_is_great_circle_in_whole_metres(spark):
         _ride("a", "2022-01-03 08:00:00", 10, "member", "Dock A", None, end=(42.9, -87.6)),
         _ride("b", "2022-01-03 09:00:00", 10, "member", "Dock A", None, end=(41.9, -87.6)),
         _ride("c", "2022-01-03 10:00:00", 10, "member", "Dock A", None, end=None),
+        _ride("d", "2022-01-03 11:00:00", 10, "member", "Dock A", None, end=(float("nan"), -87.6)),
     ]
     df = _frame(spark, rides)
     metres = [r[0] for r in df.select(usage.distance_m()).collect()]
     one_degree = round(2 * math.pi * usage.EARTH_RADIUS_M / 360)
-    assert metres == [one_degree, 0, None]
+    assert metres == [one_degree, 0, None, None]
     got = [tuple(r) for r in usage.ride_distance_by_user(df).collect()]
     assert got == [
         (
-            "member", "classic_bike", 3, 2,
+            "member", "classic_bike", 4, 2,
             _half_up(one_degree, 2 * 1000, 2), _half_up(one_degree, 1000, 1), _half_up(one_degree, 1000, 2),
         )
     ]

@@ -21,12 +21,14 @@ def dedup_messages(feed: DataFrame) -> DataFrame:
     """One row per msg_id: the copy with the earliest received_at.
 
     Copies of a message differ only in received_at, so min_by over a struct of
-    the row is exact. The aggregate is partial before the shuffle.
+    the row is exact. The aggregate is partial before the shuffle. A copy without
+    an arrival time counts as the last.
     """
     rest = [c for c in FEED_COLUMNS if c != "msg_id"]
+    arrival = F.struct(F.col("received_at").isNull(), "received_at")
     return (
         feed.groupBy("msg_id")
-        .agg(F.min_by(F.struct(*rest), F.col("received_at")).alias("_m"))
+        .agg(F.min_by(F.struct(*rest), arrival).alias("_m"))
         .select("msg_id", *[F.col(f"_m.{c}").alias(c) for c in rest])
     )
 

@@ -100,13 +100,15 @@ def hourly_rides_by_user(clean: DataFrame) -> DataFrame:
 def distance_m() -> Column:
     """Great-circle distance from the start to the end coordinates, in whole metres.
 
-    NULL when a coordinate is missing (a lost bike has no end).
+    NULL when a coordinate is missing (a lost bike has no end) or not a number.
     """
     lat1, lat2 = F.radians("start_lat"), F.radians("end_lat")
     dlat = lat2 - lat1
     dlng = F.radians("end_lng") - F.radians("start_lng")
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin(dlng / 2), 2)
-    return F.round(F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))).cast("long")
+    # Rounding can take opposite points of the globe a little beyond 1, the root's upper end.
+    metres = F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    return F.when(a.isNotNull() & ~F.isnan(a), F.round(metres).cast("long"))
 
 
 def ride_distance_by_user(clean: DataFrame) -> DataFrame:

@@ -24,12 +24,11 @@ from velostat.session import complete_versions, next_version
 HEADER = ",".join(TRIP_COLUMNS)
 BYTE_ORDER_MARK = "\ufeff"
 
-# A comma splits fields when an even number of double quotes follows it to the
-# end of the line, i.e. when it is outside quotes. Possessive quantifiers keep
-# the look-ahead linear: each step consumes one whole pair of quotes.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_DECIMAL_TEXT = r"^-?\d+(?:\.\d+)?$"
+# One field, and the comma before it, of a line that begins with a comma: a double quote opens a quoted stretch,
+# in which commas don't split, up to the next one or the end of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_DECIMAL_TEXT = r"^-?\d+(?:\.\d+)?\z"
 
 PARSED_COLUMNS = TRIP_COLUMNS + ["file_name", "line_no"]
 # Declared, as a file name of digits only would otherwise be read as a number.
@@ -43,6 +42,12 @@ def _text_of(line: Column) -> Column:
     return F.regexp_replace(no_cr, "^" + BYTE_ORDER_MARK, "")
 
 
+def _fields(text: Column) -> Column:
+    """The text between commas that lie outside double quotes."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
+
+
 def _unquote(field: Column) -> Column:
     """A wholly quoted field loses its quotes, and each doubled quote becomes one."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -61,11 +66,10 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     staged = (
         lines.select("file_name", "line_no", "line", text.alias("_text"))
         .where((F.col("_text") != "") & (F.col("_text") != HEADER))
-        .withColumn("_raw", F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1))
+        .withColumn("_raw", _fields(F.col("_text")))
     )
     n_fields = F.size("_raw")
-    # With an odd number of quotes the line never leaves a quoted field, so its
-    # fields cannot be told apart.
+    # With an odd number of quotes the line ends inside a quoted stretch, which may have taken in commas.
     unbalanced = (F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))) % 2 == 1
     # An empty field is a NULL, quoted or not; all tests see the text without its quotes.
     fields = {c: F.nullif(_unquote(F.get("_raw", F.lit(i))), F.lit("")) for i, c in enumerate(TRIP_COLUMNS)}
@@ -76,8 +80,9 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     def coordinate(c: str) -> Column:
         return F.when(fields[c].rlike(_DECIMAL_TEXT), fields[c].try_cast("double"))
 
-    reason = F.when(unbalanced, F.lit("unbalanced quotes")).when(
-        n_fields != len(TRIP_COLUMNS),
+    miscounted = n_fields != len(TRIP_COLUMNS)
+    reason = F.when(miscounted & unbalanced, F.lit("unbalanced quotes")).when(
+        miscounted,
         F.format_string("expected %d fields, found %d", F.lit(len(TRIP_COLUMNS)), n_fields),
     )
     for c in TIMESTAMP_COLUMNS:
