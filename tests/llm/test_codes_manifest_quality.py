@@ -143,15 +143,16 @@ def invented_texts(count: int, seed: int) -> list[tuple[int, str, int]]:
 
 def test_quality_is_told_on_held_out_texts(spark):
     schema = "doc_id long, text string, quality int"
-    labelled = invented_texts(240, 1) + [(1, None, 1), (2, "", 0), (3, "x", None), (4, "y", 7)]
-    model = quality_classifier.train_quality(spark.createDataFrame(labelled, schema))
+    labelled = invented_texts(240, 1) + [(1, None, 1), (2, "", 0), (3, "x", None), (4, "y", 7), (None, "z", 1)]
+    table = spark.createDataFrame(labelled, schema)
+    model = quality_classifier.train_quality(table.drop("quality"), table.drop("text"))
     others = spark.createDataFrame([(i, t, q, "x") for i, t, q in invented_texts(120, 2)], f"{schema}, score string")
     found = quality_classifier.score_quality(others, model).collect()
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in found) >= 114
     odd = spark.createDataFrame([(None,), ("",), ("a",), ("\U0001d4b3" * 700_000,), ("ab " * 700_000,)], "text string")
     scores = [r.score for r in quality_classifier.score_quality(odd, model).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] == scores[2]
-    nothing = quality_classifier.train_quality(spark.createDataFrame(labelled, schema).where("quality = 1"))
+    nothing = quality_classifier.train_quality(table, table.drop("text").where("quality = 1"))
     assert nothing is None and quality_classifier.score_quality(others, nothing).where("score = 0.5").count() == 120
 
 

@@ -183,6 +183,6 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality_classifier.train_quality(documents.join(labels, "doc_id"))
+    model = quality_classifier.train_quality(documents, labels)
     scored = quality_classifier.score_quality(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

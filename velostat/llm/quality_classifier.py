@@ -40,18 +40,23 @@ def _outline(text: str) -> bytes:
 
 def features(text: str | None) -> np.ndarray:
     """The sorted buckets of the n-grams that a text has; none for a NULL or a text of one byte."""
-    found = [np.empty(0, np.int32)]
+    found = [np.empty(0, np.uint32)]
     for view, data in enumerate((text.encode(), _outline(text)) if text else ()):
         numbers = np.frombuffer(data, np.uint8)
         for at in range(0, len(numbers), BLOCK):
-            letters = numbers[at : at + BLOCK + LONGEST - 1].astype(np.uint64)
+            letters = numbers[at : at + BLOCK + LONGEST - 1].astype(np.uint32)
             gram = letters
             for size in range(2, LONGEST + 1):
-                gram = (gram[:-1] << np.uint64(8)) | letters[size - 1 :]
-                mixed = (gram + np.uint64((2 * size + view) << 40)) * np.uint64(0x9E3779B97F4A7C15)
-                found.append((mixed >> np.uint64(64 - BITS)).astype(np.int32))
-            found = [np.unique(np.concatenate(found))]
-    return found[0]
+                gram = (gram[:-1] << np.uint32(8)) | letters[size - 1 :]
+                kind = np.uint32((2 * size + view) * 0x3C6EF372 & 0xFFFFFFFF)  # keeps sizes and views apart
+                found.append((gram * np.uint32(0x9E3779B1) + kind) >> np.uint32(32 - BITS))
+            found = [_distinct(np.concatenate(found))]
+    return found[0].astype(np.int32)
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers.sort()
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])] if len(numbers) else numbers
 
 
 @dataclass
@@ -131,16 +136,6 @@ def fit(rows: list[np.ndarray], good: np.ndarray, ratios: np.ndarray) -> Quality
     return model
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many good and bad texts of a task have each bucket."""
-    counts = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
-        for text, good in zip(batch.column("text"), batch.column("good").to_pylist()):
-            counts[int(good), features(text.as_py())] += 1
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[1, used], counts[0, used])], ["bucket", "good", "bad"])
-
-
 def _featured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = pa.array([features(text.as_py()) for text in batch.column("text")], pa.list_(pa.int32()))
@@ -148,28 +143,40 @@ def _featured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_quality(
-    labelled: DataFrame, text: str = "text", label: str = "quality", most_features: int = 8_000_000, seed: int = 3
+    texts: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    label: str = "quality",
+    per_label: int = 3000,
+    seed: int = 3,
 ) -> QualityModel | None:
-    """Learn from texts labelled 1 (good) or 0 (bad); other labels and NULLs are left out.
+    """Learn from texts whose key has a label of 1 (good) or 0 (bad) in labels; other labels and NULLs are left out.
 
-    The log-count ratios cover all labelled rows. The linear model is fitted on
-    the driver to a random sample of them, so large that each side has about
-    most_features n-grams in total, or all rows where they have fewer. None if
-    there isn't a text of either label.
+    The model is fitted on the driver to a random sample of about per_label
+    labelled rows of each kind, or to all of them where there are fewer. As the
+    sample is drawn before texts are read, no text is shuffled. None if there
+    isn't a text of either label.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).cast("string").alias("text"), (F.col(label) == 1).alias("good"))
-    counted = rows.mapInArrow(_count, "bucket bigint, good bigint, bad bigint").groupBy("bucket")
-    counted = counted.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toPandas()  # BUCKETS rows at most
-    counts = np.zeros((2, BUCKETS))
-    counts[:, counted["bucket"].to_numpy(int)] = counted[["bad", "good"]].to_numpy(float).T
-    shares = {bool(side): min(1.0, most_features / max(1.0, counts[side].sum())) for side in (0, 1)}
-    sample = rows.sampleBy("good", shares, seed).mapInArrow(_featured, "own array<int>, good boolean").toArrow()
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), (F.col(label) == 1).alias("good"))
+    shares = {r["good"]: min(1.0, per_label / r["count"]) for r in known.groupBy("good").count().collect()}
+    own_key = F.col(key).alias("key")
+    sample = (
+        texts.select(own_key, F.col(text).cast("string").alias("text"))
+        .join(F.broadcast(known.sampleBy("good", shares, seed)), "key")  # about 2 * per_label short rows
+        .select("text", "good")
+        .mapInArrow(_featured, "own array<int>, good boolean")
+        .toArrow()
+    )
     own = [x.values.to_numpy() for x in sample.column("own")]
     good = np.array(sample.column("good").to_pylist(), bool)
     if len(set(good)) < 2:
         return None
     # In an order by content, so that the same rows give the same model however they were dealt.
     order = sorted(range(len(own)), key=lambda i: (xxhash.xxh3_64_intdigest(own[i].tobytes()), good[i]))
+    counts = np.zeros((2, BUCKETS), np.int64)
+    for buckets, side in zip(own, good):
+        counts[int(side), buckets] += 1
     return fit([own[i] for i in order], good[order], log_count_ratios(counts[1], counts[0]))
 
 
