@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from velostat.llm.exprs import rows_at_a_time
 from velostat.llm.shingles import WordHashes, shingle_hashes, word_hashes
 from velostat.operators.components import connected_components
 from velostat.plans.io import write_and_read
@@ -291,14 +292,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     candidates = store(texts.join(wanted, matches, "left_semi").select("digest", "text"), "near_texts")
 
     stars = members.where("digest != first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
-    links = store(_similar(stars, candidates, weights, least), "near_links")
+    with rows_at_a_time(spark, 500):  # the copies of a long text stand together
+        links = store(_similar(stars, candidates, weights, least), "near_links")
     found = connected_components(links)
 
     placed = members.join(found, members["digest"] == found["node"], "left").select(
         "band", "first", "digest", F.coalesce("component", "digest").alias("component"), "size"
     )
     blocks = _pairs_of_blocks(store(placed, "near_placed")).join(candidates, "digest")
-    links = links.unionByName(store(_joining_links(blocks, weights, least), "near_joining_links"))
+    with rows_at_a_time(spark, 500):
+        links = links.unionByName(store(_joining_links(blocks, weights, least), "near_joining_links"))
     found = connected_components(links)
 
     rows = signed.select("key", "digest").join(found, signed["digest"] == found["node"], "left")
