@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from velostat.llm import decontamination, near_duplicates
@@ -132,6 +133,18 @@ def test_documents_without_any_language_label_stay(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_texts_in_no_language_go_and_other_columns_stay(spark):
+    rng = random.Random(8)
+    alphabets = {"a": "abcdefg", "b": "αβγδεζη", "c": "бвгджзи", "d": "אבגדהוז"}  # made-up languages
+    text = lambda lang, words: " ".join("".join(rng.choices(alphabets[lang], k=4)) for _ in range(words))
+    rows = [(i, text(lang, 60), lang, "own", i) for i, lang in enumerate(list(alphabets) * 15)]
+    mixed = "".join(text(lang, 500)[:n] for lang, n in zip(alphabets, (2048, 1138, 1138, 1138)))
+    rows += [(100, mixed, "a", "own", 1), (101, "12 + 3", "a", "own", 1)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, lang_pred string, score int")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows[:60]
+
+
 def test_one_of_each_group_stays_with_repeated_and_null_ids(spark, documents):
     rng = random.Random(5)
     a, b, c, d = (" ".join(_text(rng, 60)) for _ in range(4))
@@ -154,7 +167,8 @@ def test_secrets_are_masked_in_their_own_row_with_repeated_and_null_ids(spark, d
     secret = "password=" + "abcdefgh12"  # made up for this test
     clean = "nothing to hide in this text"
     docs = documents([(1, secret), (1, clean), (1, f"my {secret}"), (None, secret), (None, clean)])
-    found = corpus_pipeline.mask_secrets(spark, docs, "").collect()
+    docs = docs.withColumns({"findings": F.lit(1), "secrets": F.lit(2)})
+    found = corpus_pipeline.mask_secrets(spark, docs, "").where("findings = 1 and secrets = 2").collect()
     masked = "[secret]"
     expected = [(1, masked), (1, clean), (1, f"my {masked}"), (None, masked), (None, clean)]
     without_name = lambda t: t.replace("password=", "")

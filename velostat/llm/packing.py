@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velostat.llm.tokens import END_OF_TEXT, encoder
+from velostat.llm.tokens import Encoder
 from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 
@@ -144,7 +144,7 @@ _PIECE_ARROW = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.
 
 def _cutter(vocabulary, end_id: int, size: int, text: str, names: list[str], flush_ids: int = 1 << 20):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode_to_numpy
+        encode = Encoder(vocabulary.value)
         part, ranks = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             texts, others = batch.column(text), batch.drop_columns([text])
@@ -161,7 +161,7 @@ def _cutter(vocabulary, end_id: int, size: int, text: str, names: list[str], flu
                 return pa.RecordBatch.from_arrays([*kept.columns, *made], names=names)
 
             for i in range(batch.num_rows):
-                found = encode(texts[i].as_py() or "", allowed_special={END_OF_TEXT}, disallowed_special=())
+                found = encode(texts[i].as_py(), end_marker=True)
                 tokens = np.append(found, end_id).astype("<u4")
                 start, length = 0, (len(tokens) - 1) % size + 1
                 piece = 0
@@ -211,6 +211,8 @@ def pack_documents(
     for row in by_part.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect():  # size rows at most
         counts[row["length"]] = row["pieces"]
     first_ranks = by_part.select("length", "part", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
+    # Stored, so that Spark knows how small it is and leaves the pieces where they are.
+    first_ranks = write_and_read(spark, first_ranks, new_run_dir(spark, "packing_ranks"))
     starts, sequences, offsets = _places(packing_plan(counts, size), size)
 
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
