@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velostat.llm import language_net, ngram_scores, quality_cascade, secret_scan, token_counts
-from velostat.llm.tokens import END_OF_TEXT, encoder, read_vocabulary
+from velostat.llm.tokens import END_OF_TEXT, Encoder, encoder, read_vocabulary
 
 ODD = [None, "", " ", "\n\n", "a", "ß𝒳 é", "1234 5678", "a b c a b c a b", "x\ny\nx\n \nx", "#$% | <b>", "w " * 3000]
 
@@ -98,6 +98,14 @@ def test_the_end_marker_is_one_token_as_in_the_tokenizers_library():
         assert own.encode(text, allowed_special={END_OF_TEXT}) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_runs_are_encoded():
+    own, other = Encoder(read_vocabulary()), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for run in (" ", "\n", "x"):
+        text = f"a{END_OF_TEXT}é{run * 1_000_000}b{END_OF_TEXT}"
+        assert own(text, end_marker=True).tolist() == other.encode(text, add_special_tokens=False).ids
+    assert own(END_OF_TEXT + " " * 1_000_000 + "b")[:2].tolist() == own(END_OF_TEXT)[:2].tolist() and len(own(None)) == 0
+
+
 def test_piece_counts_equal_a_search_over_all_cuts():
     scores = {b"a": -3.0, b"b": -3.5, b"ab": -4.0, b"aba": -5.0, b"ba": -9.0, b"bab": -4.5}
 
@@ -123,6 +131,7 @@ def test_token_counts_of_odd_texts(spark):
 @pytest.mark.parametrize("frequent", [1e-6, 0.02, 2.0])
 def test_scores_equal_plain_counting(spark, monkeypatch, frequent, given):
     monkeypatch.setattr(ngram_scores, "FREQUENT", frequent)  # few or all n-grams go through the join
+    monkeypatch.setattr(ngram_scores, "BLOCK", 5)
     texts = ["the cat sat", "the cat ran", "the cat sat", "a dog", "a cat sat", None, ""]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
     encode, order = encoder(read_vocabulary()).encode_ordinary, given.get("order", 3)
