@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostat.functions.exprs import BIKE_TYPES, CASUAL, MEMBER, RIDER_TYPES, count_if, dow_number, duration_seconds, is_rider, pct
+from velostat.functions.places import cube_of, metres_between
 from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 
-EARTH_RADIUS_M = 6_371_000
 REACH_M = 500
 STATIONS = 20
 
@@ -20,19 +20,6 @@ STATIONS = 20
 SCORED_FROM = dt.datetime(2022, 10, 1)
 
 
-def _distance_m(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
-    dlat, dlng = F.radians(F.col(lat2) - F.col(lat1)), F.radians(F.col(lng2) - F.col(lng1))
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
-
-
-def _cube_of(lat: str, lng: str) -> list[Column]:
-    """The cube in space, REACH_M wide, that holds a point of the globe: points in reach are in cubes that touch."""
-    phi, theta = F.radians(lat), F.radians(lng)
-    axes = (F.cos(phi) * F.cos(theta), F.cos(phi) * F.sin(theta), F.sin(phi))
-    return [F.floor(axis * (EARTH_RADIUS_M / REACH_M)) for axis in axes]
-
-
 def campaign_stations(clean: DataFrame, registry: DataFrame) -> DataFrame:
     """The stations that together reach the most casual rides, chosen one by one.
 
@@ -48,12 +35,12 @@ def campaign_stations(clean: DataFrame, registry: DataFrame) -> DataFrame:
     starts = clean.where(is_rider(CASUAL) & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull())
     starts = starts.groupBy("start_lat", "start_lng").agg(F.count(F.lit(1)).alias("rides"))
     starts = write_and_read(spark, starts, new_run_dir(spark, "campaign_starts"))
-    near = starts.select("*", *(c.alias(axis) for axis, c in zip("xyz", _cube_of("start_lat", "start_lng"))))
+    near = starts.select("*", *(c.alias(axis) for axis, c in zip("xyz", cube_of("start_lat", "start_lng", REACH_M))))
     latest = registry.groupBy("station_id").agg(F.max_by(F.struct("lat", "lng", "capacity"), "valid_from").alias("last"))
     stations = latest.select("station_id", "last.*").where("lat IS NOT NULL AND lng IS NOT NULL AND capacity > 0")
-    for axis, cube in zip("xyz", _cube_of("lat", "lng")):
+    for axis, cube in zip("xyz", cube_of("lat", "lng", REACH_M)):
         stations = stations.withColumn(axis, F.explode(F.sequence(cube - 1, cube + 1)))
-    near = near.join(stations, ["x", "y", "z"]).where(_distance_m("start_lat", "start_lng", "lat", "lng") <= REACH_M)
+    near = near.join(stations, ["x", "y", "z"]).where(metres_between("start_lat", "start_lng", "lat", "lng") <= REACH_M)
     in_reach = near.groupBy("start_lat", "start_lng").agg(
         F.first("rides").alias("rides"), F.array_sort(F.collect_set("station_id")).alias("stations")
     )

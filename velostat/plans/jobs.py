@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import campaign, cleaning, feed, fleet, quality, refresh, reports, stations, usage
+from velostat.operators import campaign, cleaning, contrast, feed, fleet, nearest, quality, refresh, reports, station_trends, stations, usage
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
@@ -386,6 +386,36 @@ def score_member_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.score_member_likeness(_clean(spark, data_dir))
 
 
+def rider_groups_that_differ(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 groups of rides, by season, weekday, hour, bike, length and station, in which casual riders stand out most."""
+    return contrast.rider_groups_that_differ(_clean(spark, data_dir))
+
+
+def matched_length_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer casual riders ride than members do under like conditions, per season."""
+    return contrast.matched_length_difference(_clean(spark, data_dir))
+
+
+def average_length_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval for every figure of the average-length reports."""
+    return contrast.average_length_intervals(_clean(spark, data_dir))
+
+
+def station_use_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each station had a steady share of all rides, to see when its use changed for good."""
+    return station_trends.station_use_changes(_clean(spark, data_dir))
+
+
+def station_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per station and day of the last quarter beside those forecast a week before."""
+    return station_trends.station_day_forecast(_clean(spark, data_dir))
+
+
+def nearest_docks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest open stations for every ride that began away from a dock."""
+    return nearest.nearest_docks(_clean(spark, data_dir), read_station_registry(spark, data_dir))
+
+
 def preview_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the message feed would change in the trips, ride by ride."""
     return feed.preview_changes(_raw(spark, data_dir), read_trip_feed(spark, data_dir))
