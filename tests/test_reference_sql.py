@@ -43,6 +43,7 @@ NAMES = [
     "station_rides_by_user", "round_trip_share", "hourly_rides_by_user", "ride_distance_by_user",
     "station_directory", "length_quartiles_by_user",
     "resolve_stations", "casual_commute_share", "peak_bikes_in_use", "station_dock_demand", "preview_feed_changes",
+    "trip_history",
 ]
 
 

@@ -54,3 +54,24 @@ SELECT ride_id, rideable_type, started_at, start_station_id, member_casual,
 FROM ({_LATEST}), (SELECT max(received_at) AS now FROM trip_feed)
 WHERE event <> 'void' AND ended_at IS NULL AND started_at < now - INTERVAL 60 MINUTE
 """
+
+TRIP_HISTORY = """
+WITH arrived AS (
+    SELECT * FROM trip_feed
+    QUALIFY row_number() OVER (PARTITION BY ride_id, received_at ORDER BY msg_id DESC) = 1
+),
+taken AS (
+    SELECT * FROM arrived
+    QUALIFY msg_id > coalesce(max(msg_id) OVER (
+        PARTITION BY ride_id ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), msg_id - 1)
+),
+periods AS (
+    SELECT *, received_at AS known_from, lead(received_at) OVER (PARTITION BY ride_id ORDER BY received_at) AS known_to
+    FROM taken
+)
+SELECT trips.*, CAST(NULL AS TIMESTAMP) AS known_from, first_message.known_to
+FROM trips LEFT JOIN (SELECT ride_id, min(received_at) AS known_to FROM trip_feed GROUP BY ride_id) AS first_message USING (ride_id)
+UNION ALL
+SELECT * EXCLUDE (msg_id, received_at, event) FROM periods WHERE event != 'void'
+"""

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import campaign, cleaning, contrast, feed, fleet, nearest, quality, refresh, reports, station_trends, stations, usage
+from velostat.operators import campaign, cleaning, contrast, feed, fleet, history, nearest, quality, refresh, reports, restated, station_trends, stations, usage
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
@@ -484,6 +484,18 @@ def refresh_clean_trips(spark: SparkSession, data_dir: str, folder: str | None =
     return refresh.read_clean_table(spark, table)
 
 
+def trip_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep every version of each ride with the time it was known; given the folder of an earlier run, go on from there."""
+    table = folder or new_run_dir(spark, "trip_history")
+    history.write_history(spark, table, _raw(spark, data_dir), read_trip_feed(spark, data_dir))
+    return history.read_history(spark, table)
+
+
+def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published figure that changes once late trip files and feed messages are taken in."""
+    return restated.restated_figures(_clean(spark, data_dir), refresh_clean_trips(spark, data_dir), catalog.REPORTS)
+
+
 # Report export
 
 

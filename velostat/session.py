@@ -68,3 +68,21 @@ def next_version(spark: SparkSession, table: str) -> str:
     """A new version folder, later than all others of the table. Nothing is ever overwritten."""
     numbers = [int(n.removeprefix("version-")) for n in list_dirs(spark, table) if n.startswith("version-")]
     return f"{table}/version-{max(numbers, default=0) + 1:08d}"
+
+
+def complete_parts(spark: SparkSession, folder: str) -> list[str]:
+    """Folders of the finished parts of a table that grows by parts, oldest first, from the last whole one on.
+
+    A part may hold several tables. That named rows is written last, so a
+    stopped write leaves no part.
+    """
+    done = [n for n in list_dirs(spark, folder) if path_exists(spark, f"{folder}/{n}/rows/_SUCCESS")]
+    done.sort(key=lambda n: n.rpartition("-")[2])
+    whole = max((i for i, n in enumerate(done) if n.startswith("whole-")), default=0)
+    return [f"{folder}/{n}" for n in done[whole:]]
+
+
+def next_part(spark: SparkSession, folder: str, whole: bool = False) -> str:
+    """A new part's folder. A whole part stands for all before it, any other adds to them."""
+    number = max((int(n.rpartition("-")[2]) for n in list_dirs(spark, folder)), default=0) + 1
+    return f"{folder}/{'whole' if whole else 'change'}-{number:08d}"

@@ -66,13 +66,13 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     staged = (
         lines.select("file_name", "line_no", "line", text.alias("_text"))
         .where((F.col("_text") != "") & (F.col("_text") != HEADER))
-        .withColumn("_raw", _fields(F.col("_text")))
+        .withColumn("_fields", F.transform(_fields(F.col("_text")), lambda x: F.nullif(_unquote(x), F.lit(""))))
     )
-    n_fields = F.size("_raw")
+    n_fields = F.size("_fields")
     # With an odd number of quotes the line ends inside a quoted stretch, which may have taken in commas.
     unbalanced = (F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))) % 2 == 1
     # An empty field is a NULL, quoted or not; all tests see the text without its quotes.
-    fields = {c: F.nullif(_unquote(F.get("_raw", F.lit(i))), F.lit("")) for i, c in enumerate(TRIP_COLUMNS)}
+    fields = {c: F.get("_fields", F.lit(i)) for i, c in enumerate(TRIP_COLUMNS)}
 
     def timestamp(c: str) -> Column:
         return F.when(fields[c].rlike(_TIMESTAMP_TEXT), fields[c].try_cast("timestamp_ntz"))
