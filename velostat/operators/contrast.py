@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from velostat.functions.exprs import CASUAL, MEMBER, RIDER_TYPES, SEASONS, count_if, dow_label, dow_number, is_rider, is_season, month_label, month_number
-from velostat.plans.io import write_and_read
+from velostat.plans.io import spread_groups, write_and_read
 from velostat.session import new_run_dir
 
 GROUPS = 20
@@ -161,5 +161,6 @@ def average_length_intervals(clean: DataFrame) -> DataFrame:
     days = by_day.select(
         F.explode(F.array_compact(F.array(*figures))).alias("figure"), "member_casual", F.col("started_at").alias("date"), "rides", "minutes"
     ).select("figure.*", "member_casual", "date", "rides", "minutes")
+    figure = ["report", "row_label", "member_casual"]
     schema = "report string, row_label string, member_casual string, average double, low double, high double"
-    return days.groupBy("report", "row_label", "member_casual").applyInPandas(_interval, schema)
+    return spread_groups(days, *figure).groupBy(*figure).applyInPandas(_interval, schema)

@@ -14,7 +14,7 @@ from velostat.session import new_run_dir
 FIRST_RING_M = 1000
 
 
-def _has_place(lat: str, lng: str) -> Column:
+def has_place(lat: str, lng: str) -> Column:
     return F.col(lat).isNotNull() & F.col(lng).isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
 
 
@@ -23,7 +23,7 @@ def open_stations(registry: DataFrame) -> DataFrame:
     entries = registry.groupBy("station_id", "valid_from").agg(F.max(F.struct("lat", "lng", "capacity")).alias("entry"))
     following = F.lead("valid_from").over(Window.partitionBy("station_id").orderBy("valid_from"))
     entries = entries.select("station_id", "valid_from", following.alias("valid_to"), "entry.*")
-    return entries.where(_has_place("lat", "lng") & (F.col("capacity") > 0)).drop("capacity")
+    return entries.where(has_place("lat", "lng") & (F.col("capacity") > 0)).drop("capacity")
 
 
 def nearest_docks(clean: DataFrame, registry: DataFrame, nearest: int = 3) -> DataFrame:
@@ -37,7 +37,7 @@ def nearest_docks(clean: DataFrame, registry: DataFrame, nearest: int = 3) -> Da
     """
     spark = clean.sparkSession
     store = lambda df: write_and_read(spark, df, new_run_dir(spark, "nearest_docks"))
-    begun = F.col("started_at").isNotNull() & F.col("start_station_id").isNull() & _has_place("start_lat", "start_lng")
+    begun = F.col("started_at").isNotNull() & F.col("start_station_id").isNull() & has_place("start_lat", "start_lng")
     rides = store(clean.where(begun).select("ride_id", "started_at", "member_casual", "start_lat", "start_lng"))
     stations = store(open_stations(registry))
     found, ring = [], FIRST_RING_M

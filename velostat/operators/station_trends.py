@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostat.plans.io import write_and_read
+from velostat.plans.io import spread_groups, write_and_read
 from velostat.session import new_run_dir
 
 LEAST_STRENGTH = 20.0
@@ -77,7 +77,7 @@ def station_use_changes(clean: DataFrame, least: float = LEAST_STRENGTH) -> Data
         return pd.DataFrame(rows)
 
     schema = "station_id string, first_date date, last_date date, starts bigint, share double"
-    return daily.groupBy("station_id").applyInPandas(cut, schema)
+    return spread_groups(daily, "station_id").groupBy("station_id").applyInPandas(cut, schema)
 
 
 def station_day_forecast(

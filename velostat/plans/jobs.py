@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.operators import campaign, cleaning, contrast, feed, fleet, history, nearest, quality, refresh, reports, restated, station_trends, stations, usage
+from velostat.operators import bike_moves, campaign, cleaning, contrast, feed, fleet, history, nearest, quality, refresh, reports, restated, station_trends, stations, usage
 from velostat.operators.cube import ride_count_cube as _cube
 from velostat.operators.cube import ride_keys
 from velostat.operators.cube import write_cube
@@ -416,6 +416,11 @@ def nearest_docks(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_docks(_clean(spark, data_dir), read_station_registry(spark, data_dir))
 
 
+def nightly_bike_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes to carry between stations each night, so that all get theirs back over nearly the least distance."""
+    return bike_moves.nightly_bike_moves(_clean(spark, data_dir), read_station_registry(spark, data_dir))
+
+
 def preview_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the message feed would change in the trips, ride by ride."""
     return feed.preview_changes(_raw(spark, data_dir), read_trip_feed(spark, data_dir))
