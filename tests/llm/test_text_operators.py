@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -38,6 +39,27 @@ def test_secrets_by_owner_and_place(spark):
     assert secret_scan.scan_secrets(df.limit(0)).count() == 0
 
 
+def _plain_secrets(text: str) -> list[tuple[str, int, int]]:
+    found = []
+    for kind, pattern, group, least in secret_scan.KNOWN_FORMS:
+        found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    for m in re.finditer(secret_scan.BARE_FORM, text):
+        mixed = all(re.search(c, m[0]) for c in ("[0-9]", "[a-z]", "[A-Z]"))
+        if mixed and not any(start < m.end() and m.start() < end for start, kind, end in found if kind != "bare"):
+            found.append((m.start(), "bare", m.end()))
+    order = [form[0] for form in secret_scan.KNOWN_FORMS] + ["bare"]
+    return [(kind, a, b) for a, kind, b in sorted(found, key=lambda x: (x[0], order.index(x[1])))]
+
+
+def test_secrets_equal_a_plain_scan(spark):
+    rng = random.Random(12)  # made-up credentials between other words, with and without blanks
+    parts = ["token=", "Api_key: '", KEY, HEX, BARE, "zz", " ", "\n", "é𝒳", "=", "AKIA", "0123456789abcdef" * 2, "password", "A1b", '" : "']
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(400)] + [" ".join([HEX, BARE] * 400)]
+    df = spark.createDataFrame(enumerate(texts), "doc_id int, text string").withColumn("source", F.lit("one owner"))
+    for row in secret_scan.scan_secrets(df, example_owners=2).collect():
+        assert [(f.kind, f.start, f.end) for f in row.findings] == _plain_secrets(texts[row.doc_id]), texts[row.doc_id]
+
+
 def _counts(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = re.findall("[^\x20\x09-\x0d]+", text)

@@ -9,6 +9,8 @@ owners looks live and is reported too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,14 @@ BARE_FORM = r"[A-Za-z0-9+/_=-]{20,}"
 FINDING = "array<struct<start:int,rank:int,kind:string,end:int,secret_start:int,hash:bigint>>"
 
 
-def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Every match with a long enough secret, by code points, end exclusive.
+def _mixed(secret: Column) -> Column:
+    return secret.rlike("[0-9]") & secret.rlike("[a-z]") & secret.rlike("[A-Z]")
+
+
+def _matches(
+    text: Column, rank: int, kind: str, pattern: str, group: int, least: int, usable: Callable[[Column], Column] = lambda secret: F.lit(True)
+) -> Column:
+    """Every match with a long enough and usable secret, by code points, end exclusive.
 
     What split() leaves between the matches, and the matches, add up to the
     text, so their lengths give the places.
@@ -62,7 +70,7 @@ def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least
             longer = F.concat(acc["spans"], F.array(span))
             return F.struct(
                 end.alias("at"),
-                F.when(F.length(secrets[i]) >= least, longer).otherwise(acc["spans"]).cast(FINDING).alias("spans"),
+                F.when((F.length(secrets[i]) >= least) & usable(secrets[i]), longer).otherwise(acc["spans"]).cast(FINDING).alias("spans"),
             )
 
         return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda acc: acc["spans"])
@@ -76,17 +84,33 @@ def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least
 
 
 def _findings(text: Column) -> Column:
-    """Known forms and bare tokens that touch none of them."""
-    known = F.concat(*(_matches(text, i, *form) for i, form in enumerate(KNOWN_FORMS)))
-    mixed = lambda s: s.rlike("[0-9]") & s.rlike("[a-z]") & s.rlike("[A-Z]")
-    tokens = _matches(text, len(KNOWN_FORMS), BARE, BARE_FORM, 0, 20)
+    """Known forms, and bare tokens that touch none of them, by start and kind.
 
-    def joined(known: Column) -> Column:
-        apart = lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-        in_text = lambda x: F.substr(text, x["start"] + 1, x["end"] - x["start"])
-        return F.concat(known, F.filter(tokens, lambda x: mixed(in_text(x)) & apart(x)))
+    One pass in the order of their starts: a bare token waits until the next
+    finding shows whether it begins inside the token.
+    """
+    known = [_matches(text, i, *form) for i, form in enumerate(KNOWN_FORMS)]
+    bare = _matches(text, len(KNOWN_FORMS), BARE, BARE_FORM, 0, 20, _mixed)
 
-    return let(known, joined)
+    def step(acc: Column, x: Column) -> Column:
+        is_bare, waits = x["kind"] == BARE, F.size(acc["waiting"]) > 0
+        touched = ~is_bare & waits & (x["start"] < F.get(acc["waiting"], F.lit(0))["end"])
+        done = F.when(waits & ~touched, F.concat(acc["spans"], acc["waiting"])).otherwise(acc["spans"])
+        one = F.array(x).cast(FINDING)
+        return F.struct(
+            F.when(is_bare, done).otherwise(F.concat(done, one)).cast(FINDING).alias("spans"),
+            F.when(is_bare & (acc["reach"] <= x["start"]), one).otherwise(none).alias("waiting"),
+            F.when(is_bare, acc["reach"]).otherwise(F.greatest(acc["reach"], x["end"])).alias("reach"),
+        )
+
+    none = F.array().cast(FINDING)
+    start = F.struct(none.alias("spans"), none.alias("waiting"), F.lit(0).alias("reach"))
+    return let(
+        F.struct(F.concat(*known).alias("known"), bare.alias("bare")),
+        lambda x: F.when(F.size(x["bare"]) == 0, F.sort_array(x["known"])).otherwise(
+            F.aggregate(F.sort_array(F.concat(x["known"], x["bare"])), start, step, lambda acc: F.concat(acc["spans"], acc["waiting"]))
+        ),
+    )
 
 
 def scan_secrets(
@@ -125,6 +149,8 @@ def scan_secrets(
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
     )
+    # Stored, so that Spark knows its size and can split the findings of a widely copied value.
+    held = write_and_read(spark, held, new_run_dir(spark, "secret_owners"))
     live = F.col("owners") < example_owners
     judged = (
         each.join(held, each["finding.hash"] == held["hash"])
