@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.plans.io import write_and_read
+from velostat.session import new_run_dir
 
 # The seekable format: a skippable frame that lists the sizes of all frames, and its closing number.
 SEEK_TABLE = 0x184D2A5E
@@ -193,7 +194,8 @@ def write_bundles(
         .where("pages > 1")
         .select("digest", "first_page")
     )
-    # A revisit's payload isn't needed, and would make a widely copied page heavy to move.
+    # Stored, so that Spark knows its size: it leaves the pages where they are, or splits those of a widely copied one.
+    shared = write_and_read(spark, shared, new_run_dir(spark, "shared_pages"))
     placed = rows.join(shared, "digest", "left").select(
         "page_id",
         "url",
