@@ -289,7 +289,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     members = store(members.join(shared.select("band", "first"), "band"), "near_buckets")
     wanted = members.select("digest", "key").distinct()
     matches = texts["digest"].eqNullSafe(wanted["digest"]) & texts["key"].eqNullSafe(wanted["key"])
-    candidates = store(texts.join(wanted, matches, "left_semi").select("digest", "text"), "near_texts")
+    candidates = texts.join(wanted, matches, "left_semi").select("digest", "text").dropDuplicates(["digest"])  # of repeated rows, one
+    candidates = store(candidates, "near_texts")
 
     stars = members.where("digest != first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
     with rows_at_a_time(spark, 500):  # the copies of a long text stand together
