@@ -111,13 +111,16 @@ def _lookup(vocabulary, frequent, order: int, names: list[str]):
     return score
 
 
-def _counts(rows: DataFrame, gram: Column, size: int) -> DataFrame:
-    """The stored counts of n-grams of a size, summed over rows, each with that of its context: gram, count, document, followed."""
+def _counts(rows: DataFrame, gram: Column, size: int, summed: bool = False) -> DataFrame:
+    """The stored counts of n-grams of a size, summed over rows, each with that of its context: gram, count, document, followed.
+
+    Rows that tasks have summed already are dealt by context at once; others are summed before.
+    """
     by_context = Window.partitionBy("context")  # of single tokens, fewer than 2^16, it is the same
     merged = F.when(F.min("document") == F.max("document"), F.min("document")).otherwise(SEVERAL)
+    rows = rows.select(F.shiftright(gram, 16).alias("context"), gram.alias("gram"), "count", "document")
     counted = (
-        rows.select(F.shiftright(gram, 16).alias("context"), gram.alias("gram"), "count", "document")
-        .repartition("context")
+        (rows.repartition("context") if summed else rows)
         .groupBy("context", "gram")
         .agg(F.sum("count").alias("count"), merged.alias("document"))
         .select("gram", "count", "document", F.sum("count").over(by_context).alias("followed"))
@@ -129,7 +132,7 @@ def score_table(texts: DataFrame, vocabulary, order: int) -> DataFrame:
     """Every n-gram of the given order in texts with its count and log score."""
     spark = texts.sparkSession
     found = texts.mapInArrow(_counter(vocabulary, order), "gram bigint, count bigint, document bigint")
-    by_size = {order: _counts(found, F.col("gram"), order)}
+    by_size = {order: _counts(found, F.col("gram"), order, summed=True)}
     for size in range(order - 1, 0, -1):
         by_size[size] = _counts(by_size[size + 1], F.col("gram").bitwiseAND((1 << 16 * size) - 1), size)
     share = F.log(F.col("count") / F.col("followed"))
