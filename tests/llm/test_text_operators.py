@@ -143,9 +143,21 @@ def test_piece_counts_equal_a_search_over_all_cuts():
     assert dict(token_counts.count_pieces(words, scores)) == {w: best(w.encode())[1] for w in words}
 
 
+def test_pieces_are_as_likely_as_they_are_used(spark):
+    first = token_counts.first_scores(read_vocabulary())
+    df = spark.createDataFrame([("the cat",), ("the cat the dog",), (None,), ("",)], "text string")
+    scores = token_counts.fit_scores(df, "text", read_vocabulary())
+    assert abs(sum(map(math.exp, scores.values())) - 1) < 1e-9 and scores.keys() == first.keys()
+    words = Counter({"the": 2, " cat": 2, " the": 1, " dog": 1})
+    used = token_counts.pieces_used(words, first)
+    assert sum(len(p) * n for p, n in used.items()) == sum(len(w) * n for w, n in words.items())
+    assert all(math.isclose(scores[p] - scores[b"zebra" if b"zebra" in scores else b"\x00"], math.log(n + 1)) for p, n in used.items())
+
+
 def test_token_counts_of_odd_texts(spark):
-    df = spark.createDataFrame([(t,) for t in ODD], "text string")
-    counts = [r[0] for r in df.select(token_counts.token_count(spark, F.col("text"), read_vocabulary())).collect()]
+    df = spark.createDataFrame([(t,) for t in [*ODD, " " * 100_000]], "text string")
+    scores = token_counts.fit_scores(df, "text", read_vocabulary())
+    counts = [r[0] for r in df.select(token_counts.token_count(spark, F.col("text"), scores)).collect()]
     assert counts[:2] == [0, 0] and all(c > 0 for c in counts[2:])
 
 

@@ -78,9 +78,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tokens of every document under a unigram model."""
+    """The number of tokens of every document under a unigram model of all documents."""
     documents = _table(spark, data_dir, "documents")
-    return documents.select("doc_id", token_counts.token_count(spark, F.col("text"), read_vocabulary()).alias("tokens"))
+    scores = token_counts.fit_scores(documents, "text", read_vocabulary())
+    return documents.select("doc_id", token_counts.token_count(spark, F.col("text"), scores).alias("tokens"))
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,65 +6,131 @@ the same in every pre-token that starts with it. So the distinct pre-tokens of a
 batch form a trie, walked in sorted order: only the letters below the branch from
 the last one are new. The piece count at the end of each pre-token is kept for
 the texts.
+
+The vocabulary is given; the probabilities are those of the texts themselves. All
+texts are cut once under a first guess, and each piece's share of the pieces used
+is its probability in the model that counts.
 """
 
 from __future__ import annotations
 
 import base64
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.llm.tokens import SPLIT
 
 
-def piece_scores(vocabulary: bytes) -> dict[bytes, float]:
-    """Log probability of each piece. The file has only ranks, so Zipf's law gives the probabilities."""
+Scores = dict[bytes, float]  # log probability of each piece
+_PRETOKENS = regex.compile(SPLIT).findall
+
+
+def first_scores(vocabulary: bytes) -> Scores:
+    """A first guess: the file has the pieces by rank, so Zipf's law gives their probabilities."""
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
     total = math.log(sum(1 / (rank + 1) for rank in ranks.values()))
     return {piece: -math.log(rank + 1) - total for piece, rank in ranks.items()}
 
 
-def count_pieces(pretokens: Iterable[str], scores: dict[bytes, float]) -> Iterator[tuple[str, int]]:
-    """Each distinct pre-token with the number of pieces of its best cut; of equally good ones, the last piece is shortest."""
+def _best_cuts(pretokens: Iterable[str], scores: Scores) -> Iterator[tuple[str, bytes, list[int], list[int]]]:
+    """Each distinct pre-token with its bytes and, for every prefix, the pieces of its best cut and where the last one starts.
+
+    Of equally good cuts, that with the shortest last piece is taken. The lists
+    are those of the path from the root and change with the next pre-token.
+    """
     longest = max(map(len, scores))
-    best, counts, last = [0.0], [0], b""  # for each prefix on the path from the root
+    best, counts, starts, last = [0.0], [0], [0], b""
     for word, pretoken in sorted((p.encode(), p) for p in set(pretokens)):
         shared = 0
         for a, b in zip(last, word):
             if a != b:
                 break
             shared += 1
-        del best[shared + 1 :], counts[shared + 1 :]
+        del best[shared + 1 :], counts[shared + 1 :], starts[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
-            top, pieces = -math.inf, 0
+            top, pieces, begin = -math.inf, 0, end
             for start in range(end - 1, max(0, end - longest) - 1, -1):
                 score = scores.get(word[start:end])
                 if score is not None and best[start] + score > top:
-                    top, pieces = best[start] + score, counts[start] + 1
+                    top, pieces, begin = best[start] + score, counts[start] + 1, start
             best.append(top)
             counts.append(pieces)
+            starts.append(begin)
         last = word
-        yield pretoken, counts[-1]
+        yield pretoken, word, counts, starts
+
+
+def count_pieces(pretokens: Iterable[str], scores: Scores) -> Iterator[tuple[str, int]]:
+    """Each distinct pre-token with the number of pieces of its best cut."""
+    return ((pretoken, counts[-1]) for pretoken, _, counts, _ in _best_cuts(pretokens, scores))
+
+
+def pieces_used(pretokens: Counter[str], scores: Scores) -> Counter[bytes]:
+    """How often the best cuts of all pre-tokens use each piece."""
+    used: Counter[bytes] = Counter()
+    for pretoken, word, _, starts in _best_cuts(pretokens, scores):
+        end = len(word)
+        while end:
+            start = min(starts[end], end - 1)  # a byte that no piece has stands for itself
+            used[word[start:end]] += pretokens[pretoken]
+            end = start
+    return used
+
+
+def _distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pre-tokens of a task's texts and how often each occurs."""
+    waiting: Counter[str] = Counter()
+    out = lambda: pa.RecordBatch.from_arrays([pa.array(waiting.keys(), pa.string()), pa.array(waiting.values(), pa.int64())], ["pretoken", "times"])
+    for batch in batches:
+        for value in batch.column(0):
+            waiting.update(_PRETOKENS(value.as_py() or ""))
+            if len(waiting) >= 1_000_000:
+                yield out()
+                waiting.clear()
+    yield out()
+
+
+def fit_scores(texts: DataFrame, text: str, vocabulary: bytes) -> Scores:
+    """The log probability of every piece among those that all texts use; one more of each is counted, so none is impossible.
+
+    Pre-tokens are counted over all texts first, so each is cut only once.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, used = first_scores(shared.value), Counter()
+        for batch in batches:
+            used.update(pieces_used(Counter(dict(zip(*(column.to_pylist() for column in batch.columns)))), scores))
+        yield pa.RecordBatch.from_arrays([pa.array(used.keys(), pa.binary()), pa.array(used.values(), pa.int64())], ["piece", "used"])
+
+    counted = texts.select(F.col(text).cast("string")).mapInArrow(_distinct, "pretoken string, times bigint")
+    counted = counted.groupBy("pretoken").agg(F.sum("times").alias("times")).mapInArrow(cut, "piece binary, used bigint")
+    rows = counted.groupBy("piece").agg(F.sum("used").alias("used")).toArrow()  # at most as many as the vocabulary has
+    used = dict(zip(rows.column("piece").to_pylist(), rows.column("used").to_pylist()))
+    pieces = first_scores(vocabulary)
+    total = math.log(sum(used.get(piece, 0) + 1 for piece in pieces))
+    return {piece: math.log(used.get(piece, 0) + 1) - total for piece in pieces}
 
 
-def token_count(spark: SparkSession, text: Column, vocabulary: bytes, most_kept: int = 500_000) -> Column:
+def token_count(spark: SparkSession, text: Column, scores: Scores, most_kept: int = 500_000) -> Column:
     """The number of tokens of each whole text; 0 for a NULL or empty one.
 
     A task keeps the counts of up to most_kept pre-tokens for its next batches.
     """
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(scores)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scores, split, known = piece_scores(shared.value), regex.compile(SPLIT).findall, {}
+        scores, known = shared.value, {}
         for batch in batches:
             totals = []
             for at in range(0, len(batch), 500):  # long texts make many pre-tokens
-                texts = [split(t.as_py() or "") for t in batch[at : at + 500]]
+                texts = [_PRETOKENS(t.as_py() or "") for t in batch[at : at + 500]]
                 new = set().union(*texts).difference(known)
                 if len(known) + len(new) > most_kept:
                     known, new = {}, set().union(*texts)
