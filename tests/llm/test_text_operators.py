@@ -60,6 +60,15 @@ def test_secrets_equal_a_plain_scan(spark):
         assert [(f.kind, f.start, f.end) for f in row.findings] == _plain_secrets(texts[row.doc_id]), texts[row.doc_id]
 
 
+def test_thousands_of_secrets_in_a_text_are_masked(spark):
+    rng = random.Random(3)  # credentials made up for this test
+    text = "".join(rng.choice([f" {HEX}", f"é𝒳 {KEY}\n", f"; token={HEX}", f"<{BARE}>"]) for _ in range(2000))
+    df = spark.createDataFrame([(1, "a", text)], "doc_id int, source string, text string")
+    found = df.join(secret_scan.scan_secrets(df).select("doc_id", "findings"), "doc_id")
+    masked = found.select(secret_scan.without_secrets(F.col("text"), F.col("findings"))).first()[0]
+    assert masked == text.replace(HEX, "[secret]").replace(KEY, "[secret]").replace(BARE, "[secret]")
+
+
 def _counts(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = re.findall("[^\x20\x09-\x0d]+", text)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostat.llm.exprs import free_name, let
+from velostat.llm.exprs import BLOCK, fold_to_list, free_name, let
 from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 
@@ -73,7 +73,7 @@ def _matches(
                 F.when((F.length(secrets[i]) >= least) & usable(secrets[i]), longer).otherwise(acc["spans"]).cast(FINDING).alias("spans"),
             )
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda acc: acc["spans"])
+        return let(F.sequence(F.lit(0), F.size(found) - 1), lambda each: fold_to_list(each, start, "spans", step)["spans"])
 
     every = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
     spans = let(
@@ -105,10 +105,11 @@ def _findings(text: Column) -> Column:
 
     none = F.array().cast(FINDING)
     start = F.struct(none.alias("spans"), none.alias("waiting"), F.lit(0).alias("reach"))
+    apart = lambda every: let(fold_to_list(every, start, "spans", step), lambda acc: F.concat(acc["spans"], acc["waiting"]))
     return let(
         F.struct(F.concat(*known).alias("known"), bare.alias("bare")),
         lambda x: F.when(F.size(x["bare"]) == 0, F.sort_array(x["known"])).otherwise(
-            F.aggregate(F.sort_array(F.concat(x["known"], x["bare"])), start, step, lambda acc: F.concat(acc["spans"], acc["waiting"]))
+            let(F.sort_array(F.concat(x["known"], x["bare"])), apart)
         ),
     )
 
@@ -169,21 +170,40 @@ def scan_secrets(
 
 
 def without_secrets(text: Column, findings: Column, mark: str = "[secret]") -> Column:
-    """text with the secret part of each finding replaced by mark; touching ones by one mark each."""
-    spans = F.sort_array(F.transform(findings, lambda x: F.struct(x["secret_start"].alias("start"), x["end"].alias("end"))))
-    cut = lambda start, end: F.substr(text, start + 1, end - start)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """text with the secret part of each finding replaced by mark; touching ones by one mark each.
 
-    def step(acc: Column, x: Column) -> Column:
-        parts = F.when(x["start"] >= acc["at"], F.concat(acc["parts"], F.array(cut(acc["at"], x["start"]))))
-        return F.struct(
-            F.greatest(acc["at"], x["end"]).alias("at"), parts.otherwise(acc["parts"]).alias("parts")
+    Finding a place in a text means reading up to it, so the stretch that holds
+    a block of findings is cut out first, and they are cut out of that.
+    """
+    cut = lambda whole, start, end: F.substr(whole, start + 1, end - start)
+
+    def mask(spans: Column) -> Column:
+        def mask_block(acc: Column, first: Column) -> Column:
+            own = F.slice(spans, first, BLOCK)
+            stretch = cut(text, acc["at"], F.greatest(acc["at"], F.array_max(own["end"])))
+
+            def step(inner: Column, x: Column) -> Column:
+                part = F.array(cut(inner["stretch"], inner["at"] - acc["at"], x["start"] - acc["at"]))
+                return F.struct(
+                    F.greatest(inner["at"], x["end"]).alias("at"),
+                    F.when(x["start"] >= inner["at"], F.concat(inner["parts"], part)).otherwise(inner["parts"]).alias("parts"),
+                    inner["stretch"].alias("stretch"),
+                )
+
+            begin = F.struct(acc["at"].alias("at"), F.array().cast("array<string>").alias("parts"), stretch.alias("stretch"))
+            return let(
+                F.aggregate(own, begin, step),
+                lambda x: F.struct(x["at"].alias("at"), F.concat(acc["parts"], F.array(x["parts"])).alias("parts")),
+            )
+
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<string>>").alias("parts"))
+        last = lambda acc: F.array(cut(text, acc["at"], F.length(text)))
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(spans), F.lit(BLOCK)),
+            begin,
+            mask_block,
+            lambda acc: F.array_join(F.concat(F.flatten(acc["parts"]), last(acc)), mark),
         )
 
-    joined = F.aggregate(
-        spans,
-        begin,
-        step,
-        lambda acc: F.array_join(F.concat(acc["parts"], F.array(cut(acc["at"], F.length(text)))), mark),
-    )
-    return F.when(findings.isNotNull() & (F.size(findings) > 0), joined).otherwise(text)
+    spans = F.transform(findings, lambda x: F.struct(x["secret_start"].alias("start"), x["end"].alias("end")))
+    return F.when(findings.isNotNull() & (F.size(findings) > 0), let(F.sort_array(spans), mask)).otherwise(text)
