@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from velostat.llm import decontamination, near_duplicates
+from velostat.llm.shingles import WordHashes, shingle_hashes, word_hashes
 from velostat.operators.components import connected_components
 
 
@@ -113,6 +116,27 @@ def test_passages_are_found_whole_and_reordered(spark):
     assert decontamination.find_contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_with_a_common_phrase_are_found_by_the_rest(spark):
+    rng = random.Random(4)
+    phrase = _text(rng, 9)
+    items = [_text(rng, n) + phrase + _text(rng, n) for n in (0, 1, 3, 8, 20, 40)]
+    # Documents with the phrase alone, and with the first part of an item that is just long enough or just too short.
+    texts = [_text(rng, 20) + phrase for _ in range(40)]
+    texts += [item[: math.ceil(len(item) * 0.8) - less] + _text(rng, 10) for item in items for less in (0, 1)]
+    texts += [phrase + item[:-1] + phrase for item in items]
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{key} int, text string")
+    found = decontamination.find_contaminated(table(texts, "doc_id"), table(items, "item_id"))
+    holds = lambda text, item: any(text[i : i + 5] == item[j : j + 5] for i in range(len(text)) for j in range(len(item) - 4))
+    hashed = lambda words: shingle_hashes(word_hashes(" ".join(words), WordHashes()), 5)
+    wanted = []
+    for d, text in enumerate(texts):
+        seeds = hashed(text)
+        for i, item in enumerate(items):
+            if holds(text, item) and decontamination.tile(hashed(item), np.arange(len(seeds)), seeds) >= 0.8 * len(item):
+                wanted.append((d, i))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == wanted and len(wanted) > len(items)
+
+
 def test_the_pipeline_keeps_clean_documents(spark, root):
     docs = spark.read.parquet(f"{root}/sf0.001/documents.parquet")
     packed = corpus_pipeline.run(spark, f"{root}/sf0.001")

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,6 +146,26 @@ def _bit_map(seeds: DataFrame) -> np.ndarray:
     return whole
 
 
+def _without_common_seeds(by_seed: DataFrame, doc_seeds: DataFrame, width: int, least_coverage: float) -> DataFrame:
+    """The items' seeds (item_row, seed) but for the most common, and how many of them a document needs to share.
+
+    A run of n seeds covers n + width - 1 words, so a document that covers an
+    item shares at least a certain number of its seeds. Leaving out half that
+    number still leaves it the other half to share. So a phrase that many
+    documents and many items have needn't bring them all together.
+    """
+    common = doc_seeds.groupBy("seed").agg(F.count("*").alias("documents"))
+    by_use = Window.partitionBy("item_row").orderBy(F.desc("documents"), "seed")
+    shared = F.greatest(F.ceil(F.col("of") * least_coverage / width - 1e-9), F.lit(1))
+    left_out = F.floor(shared / 2)
+    return (
+        by_seed.join(common, "seed")
+        .select("item_row", "seed", (shared - left_out).alias("needed"), left_out.alias("left_out"), F.row_number().over(by_use).alias("place"))
+        .where("place > left_out")
+        .select("item_row", "seed", "needed")
+    )
+
+
 def find_contaminated(
     df: DataFrame,
     benchmark: DataFrame,
@@ -174,13 +194,12 @@ def find_contaminated(
     plain = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     hits = _with_seeds(plain, "text", width, bits).withColumn("row", F.monotonically_increasing_id())
     hits = write_and_read(spark, hits, new_run_dir(spark, "document_seeds"))
-    # A run of n seeds covers n + width - 1 words, so pairs with fewer shared seeds than this can't reach the share.
-    enough = F.count("*") * width >= F.first("of") * least_coverage
+    doc_seeds = hits.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
+    rare = write_and_read(spark, _without_common_seeds(by_seed, doc_seeds, width, least_coverage), new_run_dir(spark, "rare_seeds"))
     pairs = (
-        hits.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(by_seed, "seed")
+        doc_seeds.join(rare, "seed")
         .groupBy("row", "item_row")
-        .agg(enough.alias("enough"))
+        .agg((F.count("*") >= F.first("needed")).alias("enough"))
         .where("enough")
     )
 
