@@ -9,11 +9,12 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velostat.llm import language_net, ngram_scores, quality_cascade, secret_scan, token_counts
-from velostat.llm.tokens import END_OF_TEXT, Encoder, encoder, read_vocabulary
+from velostat.llm.tokens import END_OF_TEXT, SPLIT, Encoder, encoder, read_vocabulary
 
 ODD = [None, "", " ", "\n\n", "a", "ß𝒳 é", "1234 5678", "a b c a b c a b", "x\ny\nx\n \nx", "#$% | <b>", "w " * 3000]
 
@@ -152,6 +153,27 @@ def test_piece_counts_equal_a_search_over_all_cuts():
     assert dict(token_counts.count_pieces(words, scores)) == {w: best(w.encode())[1] for w in words}
 
 
+def test_long_pieces_do_not_slow_the_cuts_of_other_words():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *given):
+            self.lookups += 1
+            return super().get(*given)
+
+    scores = Counted({b"a": -3.0, b"b": -3.5, b"ab": -4.0, b"x" * 100: -5.0})
+    assert dict(token_counts.count_pieces(["ab" * 1000], scores)) == {"ab" * 1000: 1000}
+    assert scores.lookups < 2000  # one a byte
+
+
+def test_all_characters_are_split_as_the_vocabulary_has_it():
+    exact = regex.compile(SPLIT).findall
+    for c in map(chr, [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x110000, 99)]):
+        text = f"a{c}1{c}_ {c}{c}'s  {c}"
+        assert token_counts.split(text) == exact(text)
+    assert token_counts.split(None) == []
+
+
 def test_pieces_are_as_likely_as_they_are_used(spark):
     first = token_counts.first_scores(read_vocabulary())
     df = spark.createDataFrame([("the cat",), ("the cat the dog",), (None,), ("",)], "text string")

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 import regex
@@ -28,7 +30,26 @@ from velostat.llm.tokens import SPLIT
 
 
 Scores = dict[bytes, float]  # log probability of each piece
-_PRETOKENS = regex.compile(SPLIT).findall
+State = tuple[bytes, list[tuple[int, float]], dict[int, "State"]]  # see PieceEnds
+_CLASSES = {r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)", r"\p{L}": r"[^\W\d_]", r"\p{N}": r"\d"}  # in SPLIT and as re has them
+
+
+@cache
+def _splitters() -> tuple[Callable[[str], object], Callable[[str], list[str]], Callable[[str], list[str]]]:
+    """A search for characters that re may class otherwise than SPLIT does, and the splits for texts with and without any."""
+    characters, quick = "".join(map(chr, range(0x10000))), SPLIT
+    unlike = set(regex.findall(r"\s", characters)) ^ set(re.findall(r"\s", characters))
+    for given, own in _CLASSES.items():
+        unlike |= set(regex.findall(given, characters)) ^ set(re.findall(own, characters))
+        quick = quick.replace(given, own)
+    search = re.compile(f"[{re.escape(''.join(sorted(unlike)))}\U00010000-\U0010ffff]").search
+    return search, regex.compile(SPLIT).findall, re.compile(quick).findall
+
+
+def split(text: str | None) -> list[str]:
+    """The pre-tokens of a text, as SPLIT has them; re takes half the time of regex, so it splits all texts that it can."""
+    unlike, exact, quick = _splitters()
+    return (exact if unlike(text or "") else quick)(text or "")
 
 
 def first_scores(vocabulary: bytes) -> Scores:
@@ -38,47 +59,73 @@ def first_scores(vocabulary: bytes) -> Scores:
     return {piece: -math.log(rank + 1) - total for piece, rank in ranks.items()}
 
 
-def _best_cuts(pretokens: Iterable[str], scores: Scores) -> Iterator[tuple[str, bytes, list[int], list[int]]]:
+class PieceEnds:
+    """Finds the pieces that end at each byte of a word in one pass, as an Aho-Corasick automaton.
+
+    A state has the longest end of the bytes so far that some piece starts with,
+    the length and score of each piece that ends there, shortest first, and the
+    states that follow by next byte. States are made when they are first met.
+    """
+
+    def __init__(self, scores: Scores):
+        self.scores, self.states = scores, {}
+        self.begun = {b"", *(piece[:n] for piece in scores for n in range(1, len(piece) + 1))}
+        self.root = self.state(b"")
+
+    def state(self, read: bytes) -> State:
+        while read not in self.begun:
+            read = read[1:]
+        if read not in self.states:
+            ends = ((n, self.scores.get(read[-n:])) for n in range(1, len(read) + 1))
+            self.states[read] = read, [(n, score) for n, score in ends if score is not None], {}
+        return self.states[read]
+
+
+def _best_cuts(pretokens: Iterable[str], ends: PieceEnds) -> Iterator[tuple[str, bytes, list[int], list[int]]]:
     """Each distinct pre-token with its bytes and, for every prefix, the pieces of its best cut and where the last one starts.
 
     Of equally good cuts, that with the shortest last piece is taken. The lists
     are those of the path from the root and change with the next pre-token.
     """
-    longest = max(map(len, scores))
-    best, counts, starts, last = [0.0], [0], [0], b""
-    for word, pretoken in sorted((p.encode(), p) for p in set(pretokens)):
-        shared = 0
+    best, counts, starts, states, last = [0.0], [0], [0], [ends.root], b""
+    for pretoken in sorted(set(pretokens)):  # their bytes have the same order
+        word, shared = pretoken.encode(), 0
         for a, b in zip(last, word):
             if a != b:
                 break
             shared += 1
-        del best[shared + 1 :], counts[shared + 1 :], starts[shared + 1 :]
-        for end in range(shared + 1, len(word) + 1):
-            top, pieces, begin = -math.inf, 0, end
-            for start in range(end - 1, max(0, end - longest) - 1, -1):
-                score = scores.get(word[start:end])
-                if score is not None and best[start] + score > top:
-                    top, pieces, begin = best[start] + score, counts[start] + 1, start
+        del best[shared + 1 :], counts[shared + 1 :], starts[shared + 1 :], states[shared + 1 :]
+        state = states[-1]
+        for end, byte in enumerate(word[shared:], shared + 1):
+            after = state[2].get(byte)
+            if after is None:
+                after = state[2][byte] = ends.state(state[0] + word[end - 1 : end])
+            state, top, size = after, -math.inf, 0
+            for length, score in state[1]:
+                score += best[-length]
+                if score > top:
+                    top, size = score, length
             best.append(top)
-            counts.append(pieces)
-            starts.append(begin)
+            counts.append(counts[-size] + 1 if size else 0)
+            starts.append(end - size)
+            states.append(state)
         last = word
         yield pretoken, word, counts, starts
 
 
-def count_pieces(pretokens: Iterable[str], scores: Scores) -> Iterator[tuple[str, int]]:
-    """Each distinct pre-token with the number of pieces of its best cut."""
-    return ((pretoken, counts[-1]) for pretoken, _, counts, _ in _best_cuts(pretokens, scores))
+def count_pieces(pretokens: Iterable[str], scores: Scores, ends: PieceEnds | None = None) -> Iterator[tuple[str, int]]:
+    """Each distinct pre-token with the number of pieces of its best cut; ends is that of the scores, if made before."""
+    return ((pretoken, counts[-1]) for pretoken, _, counts, _ in _best_cuts(pretokens, ends or PieceEnds(scores)))
 
 
-def pieces_used(pretokens: Counter[str], scores: Scores) -> Counter[bytes]:
-    """How often the best cuts of all pre-tokens use each piece."""
+def pieces_used(pretokens: Counter[str], scores: Scores, ends: PieceEnds | None = None) -> Counter[bytes]:
+    """How often the best cuts of all pre-tokens use each piece; ends is that of the scores, if made before."""
     used: Counter[bytes] = Counter()
-    for pretoken, word, _, starts in _best_cuts(pretokens, scores):
-        end = len(word)
+    for pretoken, word, _, starts in _best_cuts(pretokens, ends or PieceEnds(scores)):
+        end, times = len(word), pretokens[pretoken]
         while end:
             start = min(starts[end], end - 1)  # a byte that no piece has stands for itself
-            used[word[start:end]] += pretokens[pretoken]
+            used[word[start:end]] += times
             end = start
     return used
 
@@ -89,7 +136,7 @@ def _distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = lambda: pa.RecordBatch.from_arrays([pa.array(waiting.keys(), pa.string()), pa.array(waiting.values(), pa.int64())], ["pretoken", "times"])
     for batch in batches:
         for value in batch.column(0):
-            waiting.update(_PRETOKENS(value.as_py() or ""))
+            waiting.update(split(value.as_py()))
             if len(waiting) >= 1_000_000:
                 yield out()
                 waiting.clear()
@@ -105,8 +152,9 @@ def fit_scores(texts: DataFrame, text: str, vocabulary: bytes) -> Scores:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, used = first_scores(shared.value), Counter()
+        ends = PieceEnds(scores)
         for batch in batches:
-            used.update(pieces_used(Counter(dict(zip(*(column.to_pylist() for column in batch.columns)))), scores))
+            used.update(pieces_used(Counter(dict(zip(*(column.to_pylist() for column in batch.columns)))), scores, ends))
         yield pa.RecordBatch.from_arrays([pa.array(used.keys(), pa.binary()), pa.array(used.values(), pa.int64())], ["piece", "used"])
 
     counted = texts.select(F.col(text).cast("string")).mapInArrow(_distinct, "pretoken string, times bigint")
@@ -127,14 +175,15 @@ def token_count(spark: SparkSession, text: Column, scores: Scores, most_kept: in
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores, known = shared.value, {}
+        ends = PieceEnds(scores)
         for batch in batches:
             totals = []
             for at in range(0, len(batch), 500):  # long texts make many pre-tokens
-                texts = [_PRETOKENS(t.as_py() or "") for t in batch[at : at + 500]]
+                texts = [split(t.as_py()) for t in batch[at : at + 500]]
                 new = set().union(*texts).difference(known)
                 if len(known) + len(new) > most_kept:
                     known, new = {}, set().union(*texts)
-                known.update(count_pieces(new, scores))
+                known.update(count_pieces(new, scores, ends))
                 totals += [sum(map(known.__getitem__, t)) for t in texts]
             yield pa.array(totals, pa.int64())
 
