peak_bikes_in_use: shuffle each bike movement once

Symptom: Finding each hour's peak shuffled all movements twice and read the second shuffle twice: 128 MB written and 186 MB read for 0.09 GB of trips.
Evidence: One shuffle added up movements per instant, which saved 5% of the rows, another brought hours together, and sorting the result by hour ran the balance again.
Fix: Movements are dealt once, by five minutes of their time, without the sums and keys that an instant already tells; only each part's balance and peak go on to the hour and the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 476 -> 448 s, shuffle 0.95 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 336 -> 102 MB; at 6 GB of input CPU 1582 -> 1609 s, shuffle 4.13 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 555 -> 456 s, shuffle 0.94 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 336 -> 102 MB.

@@ -1,9 +1,9 @@
 """How many bikes and docks the rides need at once.
 
-Both reports turn each ride into movements at instants, add up those at the same
-instant before any shuffle, and then keep a running balance within an hour or
-within a station's day. A whole hour or day holds one row per instant at most,
-however many rides it has.
+Both reports turn each ride into movements at instants and keep a running balance
+within a few minutes or within a station's day, so a busy hour or station is dealt
+over many tasks. Ordering the movements takes far more memory than the few bytes that
+they are shuffled in, so hourly peaks don't put tasks together by their size.
 """
 
 from __future__ import annotations
@@ -12,15 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.exprs import CASUAL, MEMBER
+from velostat.plans.io import spread_groups
 
-def _hour_of(instant: Column) -> Column:
-    """The first instant of an instant's clock hour, as wall-clock time."""
-    into = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(instant), F.date_part(F.lit("SECOND"), instant))
+PART_MINUTES = 5  # an hour's movements are dealt over 12 tasks
+
+
+def _since(instant: Column, minutes: int) -> Column:
+    """The last full hour, or full number of minutes of it, at or before an instant, as wall-clock time."""
+    into = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(instant) % minutes, F.date_part(F.lit("SECOND"), instant))
     return instant - into
 
 
-def _balance(*keys: str):
-    return Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _up_to_now(*keys: str, by: str):
+    """All rows of the same keys up to this one's place in order, those at the same place included."""
+    return Window.partitionBy(*keys).orderBy(by).rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def peak_bikes_in_use(clean: DataFrame) -> DataFrame:
@@ -30,25 +35,35 @@ def peak_bikes_in_use(clean: DataFrame) -> DataFrame:
     hour that this touches. Rides without a start or an end are left out.
     """
     hour = F.expr("INTERVAL '1' HOUR")
-    last = F.col("ended_at") - F.expr("INTERVAL '0.000001' SECOND")
+    final = F.col("ended_at") - F.expr("INTERVAL '0.000001' SECOND")
     touched = (
         clean.where("started_at < ended_at")
         .select("started_at", "ended_at", "member_casual")
-        .withColumn("hour", F.explode(F.sequence(_hour_of(F.col("started_at")), _hour_of(last), hour)))
+        .withColumn("hour", F.explode(F.sequence(_since(F.col("started_at"), 60), _since(final, 60), hour)))
     )
     move = lambda at, change: F.struct(at.alias("at"), F.lit(change).alias("change"))
     begin = move(F.greatest("started_at", "hour"), 1)
     # An end in a later hour changes nothing in this one.
     end = F.when(F.col("ended_at") < F.col("hour") + hour, move(F.col("ended_at"), -1))
-    moves = touched.select("hour", "member_casual", F.explode(F.array_compact(F.array(begin, end))).alias("move"))
-    of = lambda rider: F.sum(F.when(F.col("member_casual") == rider, F.col("move.change")).otherwise(0))
-    by_instant = moves.groupBy("hour", F.col("move.at").alias("at")).agg(
-        F.sum("move.change").alias("rides"), of(MEMBER).alias("member"), of(CASUAL).alias("casual")
-    )
-    running = by_instant.select("hour", *(F.sum(c).over(_balance("hour")).alias(c) for c in ("rides", "member", "casual")))
+    moves = touched.select("member_casual", F.inline(F.array_compact(F.array(begin, end))))
+    of = lambda rider: F.when(F.col("member_casual") == rider, F.col("change")).otherwise(0)
+    counts = {"rides": F.col("change"), "member": of(MEMBER), "casual": of(CASUAL)}
+    # Dealt by an expression, the part itself needn't be shuffled: an instant tells it.
+    part = _since(F.col("at"), PART_MINUTES)
+    in_part = spread_groups(moves, part).select(part.alias("part"), "at", *(c.alias(name) for name, c in counts.items()))
+    so_far = _up_to_now("part", by="at")
+    running = in_part.select("part", "at", *(F.sum(c).over(so_far).alias(c) for c in counts))
+    # The last movement of a part knows all of its balance and its peak, so nothing need be grouped.
+    last = F.lead("at").over(Window.partitionBy("part").orderBy("at")).isNull()
+    peaks = (F.max(c).over(so_far).alias(f"{c}_peak") for c in counts)
+    parts = running.select("part", *counts, *peaks, last.alias("last")).where("last")
+    # A part's peak counts from its own start: add what the hour's earlier parts left under way.
+    of_hour = parts.withColumn("hour", _since(F.col("part"), 60))
+    before = lambda c: F.sum(c).over(_up_to_now("hour", by="part")) - F.col(c)
+    whole = of_hour.select("hour", *((before(c) + F.col(f"{c}_peak")).alias(c) for c in counts))
     return (
-        running.groupBy("hour")
-        .agg(*(F.max(c).alias(name) for c, name in (("rides", "peak_rides"), ("member", "member_peak"), ("casual", "casual_peak"))))
+        whole.groupBy("hour")
+        .agg(*(F.max(c).alias(name) for c, name in zip(counts, ("peak_rides", "member_peak", "casual_peak"))))
         .orderBy("hour")
     )
 
@@ -71,7 +86,7 @@ def station_dock_demand(clean: DataFrame, registry: DataFrame) -> DataFrame:
     by_instant = moves.groupBy("station_id", F.to_date("at").alias("ride_date"), "at").agg(
         F.count_if(F.col("change") < 0).alias("starts"), F.count_if(F.col("change") > 0).alias("ends")
     )
-    balance = F.sum(F.col("ends") - F.col("starts")).over(_balance("station_id", "ride_date"))
+    balance = F.sum(F.col("ends") - F.col("starts")).over(_up_to_now("station_id", "ride_date", by="at"))
     days = (
         by_instant.withColumn("balance", balance)
         .groupBy("station_id", "ride_date")
