@@ -109,3 +109,8 @@ def _busy_morning(spark):
 
 def test_peaks_shuffle_each_movement_once(spark, fixed_plans):
     assert 2000 <= _rows_shuffled(spark, fleet.peak_bikes_in_use(_busy_morning(spark))) < 2200
+
+
+def test_docks_shuffle_each_movement_once(spark, fixed_plans):
+    registry = spark.createDataFrame([], STATION_REGISTRY_SCHEMA)
+    assert 2000 <= _rows_shuffled(spark, fleet.station_dock_demand(_busy_morning(spark), registry)) < 2200

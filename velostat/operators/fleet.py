station_dock_demand: shuffle each bike movement once

Symptom: Finding the docks that stations need shuffled all movements twice: 130 MB written and read for 0.09 GB of trips and stations.
Evidence: The first shuffle added up movements per station and instant, which saved 0.1% of 3.0 million rows; the second brought each station's day together for its balance.
Fix: Movements are dealt once, by station and day, and the balance counts those at the same instant together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 351 -> 251 s, shuffle 1.26 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 370 -> 143 MB; at 6 GB of input CPU 1211 -> 813 s, shuffle 7.79 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 324 -> 278 s, shuffle 1.26 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 370 -> 143 MB.

@@ -1,9 +1,10 @@
 """How many bikes and docks the rides need at once.
 
 Both reports turn each ride into movements at instants and keep a running balance
-within a few minutes or within a station's day, so a busy hour or station is dealt
-over many tasks. Ordering the movements takes far more memory than the few bytes that
-they are shuffled in, so hourly peaks don't put tasks together by their size.
+within a few minutes or within a station's day. The movements are shuffled once, to
+where their group is put in order; groups are small, so a busy hour or station is
+dealt over many tasks. Ordering them takes far more memory than the few bytes that
+they are shuffled in, so tasks aren't put together by their size.
 """
 
 from __future__ import annotations
@@ -83,16 +84,16 @@ def station_dock_demand(clean: DataFrame, registry: DataFrame) -> DataFrame:
     moves = clean.select(F.inline(F.array(move("start", -1), move("end", 1)))).where(
         F.col("station_id").isNotNull() & F.col("at").isNotNull()
     )
-    by_instant = moves.groupBy("station_id", F.to_date("at").alias("ride_date"), "at").agg(
-        F.count_if(F.col("change") < 0).alias("starts"), F.count_if(F.col("change") > 0).alias("ends")
-    )
-    balance = F.sum(F.col("ends") - F.col("starts")).over(_up_to_now("station_id", "ride_date", by="at"))
+    ride_date = F.to_date("at")
+    balance = F.sum("change").over(_up_to_now("station_id", "ride_date", by="at"))
     days = (
-        by_instant.withColumn("balance", balance)
+        spread_groups(moves, "station_id", ride_date)
+        .withColumn("ride_date", ride_date)
+        .withColumn("balance", balance)
         .groupBy("station_id", "ride_date")
         .agg(
-            F.sum("starts").alias("starts"),
-            F.sum("ends").alias("ends"),
+            F.count_if(F.col("change") < 0).alias("starts"),
+            F.count_if(F.col("change") > 0).alias("ends"),
             (F.greatest(F.max("balance"), F.lit(0)) - F.least(F.min("balance"), F.lit(0))).alias("docks_needed"),
         )
     )
