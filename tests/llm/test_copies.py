@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -116,6 +119,28 @@ def test_passages_are_found_whole_and_reordered(spark):
     assert decontamination.find_contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_words_are_the_same_in_ascii_and_other_text():
+    letters = "".join(f"aB{c}1_{c}{c}c " for c in map(chr, range(128)))
+    for text in (letters, letters + "\u00e9", "\u00c9t\u00e9\u2014\u00e0\u3000\u0130x", "", None):
+        hashes = [xxhash.xxh3_64_intdigest(w) for w in re.findall(r"\w+", (text or "").lower())]
+        assert word_hashes(text, WordHashes()).tolist() == hashes
+
+
+def test_short_texts_are_searched_for_seeds_together(monkeypatch):
+    rng, calls = random.Random(5), []
+    texts = [" ".join(_text(rng, rng.choice([0, 1, 4, 5, 6, 30]))) for _ in range(500)] + [None, "", " ".join(_text(rng, 70_000)), "a b c d e"]
+    alone = [shingle_hashes(word_hashes(t, WordHashes()), 5).view(np.int64).tolist() for t in texts]
+    monkeypatch.setattr(decontamination, "shingle_hashes", lambda *x: calls.append(1) or shingle_hashes(*x))
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})
+    names = ["id", "words", "places", "seeds"]
+    found = pa.Table.from_batches(decontamination._seeds(5, None, "text", names)([batch])).to_pydict()
+    # No seed runs from one text into the next, and texts without any are there too.
+    assert found["id"] == [*range(len(texts))] and found["seeds"] == alone
+    assert found["places"] == [[*range(len(x))] for x in alone]
+    assert found["words"] == [len((t or "").split()) for t in texts]
+    assert len(calls) < 5
+
+
 def test_items_with_a_common_phrase_are_found_by_the_rest(spark):
     rng = random.Random(4)
     phrase = _text(rng, 9)

op2_benchmark_leaks: find words and seeds with less work per text

Symptom: Finding benchmark passages took 265 CPU seconds per GB of documents, 245 of them in Python.
Evidence: Nearly all of it went to reading the documents: looking each word up in a cache of up to a million words took longer than hashing it again, matching words one by one came next, and some 20 small array operations ran for every text.
Fix: Words are hashed without a cache, ASCII text is split after blanking all but its words, and short texts are searched for seeds many at a time. Hashes and results are unchanged. Near duplicates use the same word hashes; their CPU time was not measured.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 284 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 41 -> 41 MB; at 6 GB of input CPU 1804 -> 1091 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 202 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -26,6 +26,7 @@ from velostat.plans.io import write_and_read
 from velostat.session import new_run_dir
 
 SEED_WORDS = 5
+BLOCK_WORDS = 1 << 15  # of short texts that are searched for seeds together
 BITS = 1 << 26  # of the map, 8 MB: with 10 million seeds it still sorts out 6 of 7
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -96,32 +97,46 @@ def tile(item: np.ndarray, places: np.ndarray, seeds: np.ndarray, width: int = S
     return int(marked[0].sum())
 
 
+def _hashed_texts(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The word hashes of texts in order, short texts many at a time, and which text is the first of them."""
+    known, first, own, words = WordHashes(), 0, [], 0
+    for i, value in enumerate(texts):
+        own.append(word_hashes(value.as_py(), known))
+        words += len(own[-1])
+        if words >= BLOCK_WORDS:
+            yield first, own
+            first, own, words = i + 1, [], 0
+    if own:
+        yield first, own
+
+
 def _seeds(width: int, bits: np.ndarray | None, text: str, names: list[str]):
     """Each text's seeds and where they start; with bits, only seeds whose bit is set and texts that have one."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, allowed = WordHashes(), bits.value if bits else None
+        allowed = bits.value if bits else None
         for batch in batches:
-            rows, places, seeds, words = [], [], [], []
-            for i, value in enumerate(batch.column(text)):
-                own = word_hashes(value.as_py(), known)
-                found = shingle_hashes(own, width)
+            others = batch.drop_columns([text])
+            for first, own in _hashed_texts(batch.column(text)):
+                words = np.array([len(x) for x in own])
+                ends = np.cumsum(words)
+                found = shingle_hashes(np.concatenate(own), width)
                 at = np.arange(len(found))
                 if allowed is not None:
                     place = found & np.uint64(BITS - 1)
                     at = np.flatnonzero(allowed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-                if len(at) or allowed is None:
-                    rows.append(i)
-                    places.append(at.astype(np.int32))
-                    seeds.append(found[at].view(np.int64))
-                    words.append(len(own))
-            kept = batch.drop_columns([text]).take(pa.array(rows, pa.int64()))
-            made = [
-                pa.array(words, pa.int32()),
-                pa.array(places, pa.list_(pa.int32())),
-                pa.array(seeds, pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays([*kept.columns, *made], names=names)
+                of = np.searchsorted(ends, at, "right")  # the text of each seed's first word
+                whole = at + width <= ends[of]  # others run on into the next text
+                at, of = at[whole], of[whole]
+                kept = np.arange(len(own)) if allowed is None else np.unique(of)
+                firsts = pa.array(np.searchsorted(of, [*kept, len(own)]), pa.int32())
+                made = [
+                    pa.array(words[kept], pa.int32()),
+                    pa.ListArray.from_arrays(firsts, pa.array(at - (ends - words)[of], pa.int32())),
+                    pa.ListArray.from_arrays(firsts, pa.array(found[at].view(np.int64))),
+                ]
+                if len(kept):
+                    yield pa.RecordBatch.from_arrays([*others.take(pa.array(first + kept)).columns, *made], names=names)
 
     return find
 
