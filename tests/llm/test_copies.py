@@ -99,6 +99,14 @@ def test_tiling_equals_comparing_all_runs():
         assert decontamination.tile(seeds(a), decontamination.np.arange(len(own)), own) == by_hand(a, b)
 
 
+def test_an_item_in_one_piece_is_found_at_once(monkeypatch):
+    item = shingle_hashes(np.arange(1, 41, dtype=np.uint64), 5)
+    lengths, runs = [], decontamination._Rolling.runs
+    monkeypatch.setattr(decontamination._Rolling, "runs", lambda self, length: lengths.append(length) or runs(self, length))
+    assert decontamination.tile(item, np.arange(len(item)) + 7, item) == 40
+    assert set(lengths) == {len(item)}
+
+
 def test_passages_are_found_whole_and_reordered(spark):
     rng = random.Random(2)
     item, noise = _text(rng, 40), _text(rng, 300)

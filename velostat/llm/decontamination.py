op2_benchmark_leaks: try the longest shared run of words first

Symptom: Comparing 6,863 documents with the benchmark items that they hold took 10 task seconds, a seventh of the whole query.
Evidence: Each pair took about 11 searches for shared runs, though the documents held their items in one piece, and half of the searches came after the item was fully marked.
Fix: The longest possible run is tried before shorter ones, and the search ends once too few words of an item are left for another run.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 284 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 41 -> 41 MB; at 6 GB of input CPU 1804 -> 1091 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 202 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -75,11 +75,12 @@ def tile(item: np.ndarray, places: np.ndarray, seeds: np.ndarray, width: int = S
         return np.intersect1d(a, b), np.stack([a, a_at.astype(np.uint64)]), np.stack([b, b_at.astype(np.uint64)])
 
     top = min(len(item), len(text))
-    while top:
+    while top and np.count_nonzero(~marked[0]) >= width:
         low, high = 0, top  # runs of low seeds are shared, longer ones than high aren't
+        middle = top  # first, as many documents hold an item in one piece
         while low < high:
-            middle = (low + high + 1) // 2
             low, high = (middle, high) if len(shared(middle)[0]) else (low, middle - 1)
+            middle = (low + high + 1) // 2
         if not low:
             break
         common, a, b = shared(low)
